@@ -37,6 +37,26 @@ def assert_same(spark_df, sql: str, table_dir: str, tables: list[str], digits: i
     cols, expected = duck_rows(sql, table_dir, tables)
     got = [tuple(r) for r in spark_df.select(*cols).collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    a, b = normalise(got, digits), normalise(expected, digits)
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    a, b = _sorted(got, digits), _sorted(expected, digits)
+    bad = [(x, y) for x, y in zip(a, b) if not _same_row(x, y, digits)]
     assert not bad, bad[:5]
+
+
+def _sorted(rows, digits):
+    return sorted(rows, key=lambda r: tuple((x is None, str(_norm(x, digits - 2))) for x in r))
+
+
+def _same_value(x, y, digits):
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1.5 * 10 ** (-digits))
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_same_value(a, b, digits) for a, b in zip(x, y))
+    return x == y
+
+
+def _same_row(x, y, digits):
+    return len(x) == len(y) and all(_same_value(a, b, digits) for a, b in zip(x, y))
