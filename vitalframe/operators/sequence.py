@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalframe.session import ensure_checkpoint_dir
+
 # Pieces of a group beyond this many rows per task are chained through offsets, not one window.
 DEFAULT_CHUNK_ROWS = 50_000
 
@@ -45,6 +47,7 @@ def number_within_groups(
     at most one row per group and task; it is broadcast only after its size has been checked.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(keys) + list(order)
     # An explicit partition count keeps adaptive execution from coalescing the ranges, so task ids stay stable.
