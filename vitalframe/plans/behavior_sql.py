@@ -44,3 +44,26 @@ SELECT workout_id, user_id, workout_datetime, stamina_score, last_meal_time,
        pre_window_carbs_g, pre_window_calories, pre_window_protein_g
 FROM f
 """
+
+SURVEY_ENERGY_TABLE_SQL = """
+WITH s AS (
+  SELECT CAST(person_id AS VARCHAR) AS user_id, gender AS sex, CAST(age AS DOUBLE) AS age,
+         CASE WHEN lower(trim(gender)) IN ('female', 'f') THEN 0.0 ELSE 1.0 END AS sex_numeric,
+         CASE bmi_category WHEN 'Underweight' THEN 0.0 WHEN 'Normal' THEN 1.0 WHEN 'Normal Weight' THEN 1.0
+                           WHEN 'Overweight' THEN 2.0 WHEN 'Obese' THEN 3.0 ELSE 1.0 END AS bmi_numeric,
+         least(greatest(sleep_duration, 2), 14) AS sleep_hours,
+         (least(greatest(quality_of_sleep, 1), 10) - 1) / 9.0 AS sleep_satisfaction,
+         least(greatest(12.0 * coalesce(stress_level, 5), 5), 120) AS bedtime_variability_7d,
+         round_even(least(greatest(coalesce(physical_activity_level, 50), 0), 100) / 20.0, 1) AS attempts_count,
+         CASE WHEN lower(trim(gender)) IN ('male', 'm') THEN round_even(10 * 70 + 6.25 * 175 - 5 * age + 5, 0)
+              ELSE round_even(10 * 60 + 6.25 * 163 - 5 * age - 161, 0) END AS bmr
+  FROM sleep_survey
+), a AS (SELECT *, least(greatest(sleep_satisfaction, 0.3), 1) AS avg_accuracy FROM s)
+SELECT user_id, sex, age, sex_numeric, bmi_numeric, sleep_hours, sleep_satisfaction, sleep_hours AS rolling_sleep_hours_7d,
+       bedtime_variability_7d, avg_accuracy, least(greatest(75 * avg_accuracy + 5 * attempts_count, 0), 100) AS int_score,
+       least(greatest(75 * avg_accuracy + 5 * attempts_count, 0), 100) AS rolling_int_7d, bmr, attempts_count,
+       round_even(least(greatest(55 * sleep_satisfaction + 35 * avg_accuracy + 10 * least(attempts_count, 5) / 5, 0), 100), 2)
+         AS energy_score
+FROM a
+WHERE sleep_hours IS NOT NULL AND sleep_satisfaction IS NOT NULL AND bmr IS NOT NULL AND age IS NOT NULL
+"""
