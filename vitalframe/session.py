@@ -44,3 +44,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one Parquet table ``name`` stored as ``{root}/{name}.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder path for one job run, inside the shared checkpoint folder of the cluster."""
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
