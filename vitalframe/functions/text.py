@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (spaces, tabs, line breaks); ``trim`` only drops spaces.
-_EDGE_WS = r"^\s+|\s+$"
+# White space characters (the regex class \s: space, tab, line feed, vertical tab, form feed, carriage
+# return); ``trim`` alone only drops spaces.
+_WS = " \t\n\u000b\f\r"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove white space of any kind from both ends (a plain character trim, no regex)."""
+    return F.btrim(c, F.lit(_WS))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -31,8 +32,7 @@ def parse_long(c: Column) -> Column:
 
 def parse_double(c: Column) -> Column:
     """Decimal number; unparsable, empty and NaN values become null."""
-    d = strip_ws(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.nanvl(strip_ws(c).try_cast("double"), F.lit(None).cast("double"))
 
 
 def parse_number_as_long(c: Column) -> Column:

@@ -67,15 +67,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeats(parsed: DataFrame) -> DataFrame:
+def drop_repeats(parsed: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per distinct reading (nulls equal), kept at its lowest ``(source_file, line_no)``.
 
-    Adds ``copies``, the number of parsed rows folded into the kept one. The grouping key is the whole
-    reading, so the aggregation has no hot key and combines partially before the shuffle.
+    Adds ``copies``, the number of parsed rows folded into the kept one. ``carry`` names columns that are
+    functions of the reading itself (such as its issue codes); they pass through the aggregate so later
+    filters on them stay above it instead of re-deriving them from the raw text. The grouping key is the
+    whole reading, so the aggregation has no hot key and combines partially before the shuffle.
     """
+    carry = carry or []
     first = F.min(F.struct("source_file", "line_no")).alias("_first")
-    return parsed.groupBy(*PARSED_FIELDS).agg(first, F.count(F.lit(1)).alias("copies")).select(
-        *PARSED_FIELDS, "_first.source_file", "_first.line_no", "copies"
+    kept = [F.any_value(c).alias(c) for c in carry]
+    return parsed.groupBy(*PARSED_FIELDS).agg(first, F.count(F.lit(1)).alias("copies"), *kept).select(
+        *PARSED_FIELDS, "_first.source_file", "_first.line_no", "copies", *carry
     )
 
 
@@ -97,8 +101,8 @@ def sensor_rules() -> list[tuple[str, Column]]:
 
 def tagged_readings(lines: DataFrame) -> DataFrame:
     """Parsed, de-duplicated readings with their ordered ``issue_codes``."""
-    readings = drop_repeats(parse_lines(select_accel_files(lines)))
-    return readings.withColumn("issue_codes", issue_codes(sensor_rules()))
+    parsed = parse_lines(select_accel_files(lines)).withColumn("issue_codes", issue_codes(sensor_rules()))
+    return drop_repeats(parsed, carry=["issue_codes"])
 
 
 def clean_readings(tagged: DataFrame) -> DataFrame:
