@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +42,10 @@ def number_within_groups(
     Equal to ``row_number()`` over ``partitionBy(keys).orderBy(order)`` when ``order`` is a total order
     inside each group. The rows are range-partitioned on ``keys + order`` so a large group is spread over
     several tasks; each task numbers its own run of the group from ``monotonically_increasing_id`` and a
-    small table of run sizes gives every run the count of rows that come before it. The offsets table has
-    at most one row per group and task; it is broadcast only after its size has been checked.
+    small table of run sizes gives every run the count of rows that come before it. The numbered rows are
+    checkpointed to the shared checkpoint folder so both uses see the same ids, lineage is cut and a lost
+    executor costs no recomputation. The offsets table has at most one row per group and task; it is
+    broadcast only after its size has been checked.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -56,7 +57,7 @@ def number_within_groups(
         .sortWithinPartitions(*cols)
         .withColumn("_seq_mid", F.monotonically_increasing_id())
         .withColumn("_seq_part", F.shiftright(F.col("_seq_mid"), 33))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     runs = ranged.groupBy("_seq_part", *keys).agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mid").alias("_seq_first")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from vitalframe.operators.sequence import number_within_groups
 from vitalframe.operators.sessions import HORIZONS, history_features
 from vitalframe.plans import lifting
 from vitalframe.plans.profiles import user_profiles
+from vitalframe.session import ensure_checkpoint_dir
 from vitalframe.sources.documents import latest_versions, user_of
 
 TARGETS = [f"target_d{h}" for h in HORIZONS]
@@ -336,7 +336,8 @@ def _linear(names, c, b) -> Column:
 
 def forecast_ridge_predictions(matrix: DataFrame) -> DataFrame:
     """One ridge prediction per test row and horizon, with the actual target."""
-    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(matrix.sparkSession)
+    matrix = matrix.checkpoint()
     names, stats, fits = ridge_models(matrix)
     test = matrix.filter(F.col("part") == "test").select("user_id", "ref_date", *standardised(names, stats), *TARGETS)
     rows = [F.struct(F.lit(h).alias("horizon"), _linear(names, *fits[h]).alias("prediction"),
@@ -357,7 +358,8 @@ def explain_sample(features: DataFrame, rows: int = EXPLAIN_ROWS, seed: int = EX
 
 def linear_feature_attribution(matrix: DataFrame, sample: DataFrame, top: int = 10) -> DataFrame:
     """Top features by mean |b_f z_f| of the day-7 ridge fit over the sampled rows."""
-    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(matrix.sparkSession)
+    matrix = matrix.checkpoint()
     names, stats, fits = ridge_models(matrix)
     _, b = fits[GATE_HORIZON]
     rows = matrix.join(sample.select("user_id", "ref_date"), ["user_id", "ref_date"]).select(*standardised(names, stats))

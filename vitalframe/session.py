@@ -8,11 +8,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vitalframe") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vitalframe", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings every job here relies on.
 
     UTC session time zone (document times are zoned, app logs are wall time), ANSI on, AQE on
-    so shuffle partition counts and skewed joins are re-planned at run time, UI off.
+    so shuffle partition counts and skewed joins are re-planned at run time, UI off. ``driver_memory`` only
+    applies when this call starts the JVM (local runs).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -24,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)

@@ -66,7 +66,8 @@ def export_day(docs: DataFrame, target_day: str, out_dir: str, require_validatio
         .partitionBy("day", "metric")
         .text(out_dir)
     )
-    return events
+    events.unpersist()
+    return day_events(docs, target_day)
 
 
 def stream_export(spark: SparkSession, source_dir: str, out_dir: str, side_dir: str, checkpoint_dir: str,
