@@ -15,6 +15,7 @@ from vitalframe.functions import json as J
 from vitalframe.functions.numbers import pct, round_even
 from vitalframe.plans.profiles import age_bucket, user_profiles
 from vitalframe.sources.documents import latest_versions, user_of
+from vitalframe.operators.scalars import with_scalars
 
 # Plausible nightly sleep in hours; other values are nulled.
 SLEEP_HOURS_RANGE = (2.0, 14.0)
@@ -312,7 +313,7 @@ def daily_table_summary(docs: DataFrame) -> DataFrame:
     ]
     row = counts[0]
     for c in counts[1:]:
-        row = row.crossJoin(c)
+        row = with_scalars(row, c)
     return row.withColumn("passed", F.col("profiles") > 0)
 
 

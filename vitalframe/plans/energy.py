@@ -19,6 +19,7 @@ from vitalframe.functions.numbers import round_even
 from vitalframe.operators.rules import require_columns
 from vitalframe.plans.daily import daily_joined_from
 from vitalframe.plans.profiles import age_bucket
+from vitalframe.operators.scalars import with_scalars
 
 FEATURES = [
     "age", "sex_numeric", "bmi_numeric", "sleep_hours", "sleep_satisfaction", "rolling_sleep_hours_7d",
@@ -115,7 +116,7 @@ def energy_holdout_split(table: DataFrame, share: float = HOLDOUT_SHARE, seed: i
 def with_mean_prediction(table: DataFrame) -> DataFrame:
     """Stand-in predictor: every row gets the mean energy score of all rows."""
     mean = table.agg(F.avg(LABEL).alias("prediction"))
-    return table.crossJoin(F.broadcast(mean))
+    return with_scalars(table, mean)
 
 
 def energy_baseline_slices(table: DataFrame) -> DataFrame:
@@ -125,10 +126,10 @@ def energy_baseline_slices(table: DataFrame) -> DataFrame:
                       "_e", "prediction", LABEL) \
         .unionByName(p.select(F.lit("age_bucket").alias("slice_type"), label.alias("slice"), "_e", "prediction", LABEL))
     overall = p.agg(F.avg(F.abs("_e")).alias("_omae"))
-    per = sliced.groupBy("slice_type", "slice").agg(
+    per = with_scalars(sliced.groupBy("slice_type", "slice").agg(
         F.count(F.lit(1)).alias("count"), F.avg(F.abs("_e")).alias("_mae"), F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("_rmse"),
         F.avg("prediction").alias("_mp"), F.avg(LABEL).alias("_ma"), F.stddev_pop("prediction").alias("_sp"),
-    ).crossJoin(overall)
+    ), overall)
     dev = F.when(F.col("_omae") == 0, 0.0).otherwise(round_even(F.abs(F.col("_mae") - F.col("_omae")) * 100 / F.col("_omae"), 2))
     return per.select(
         "slice_type", "slice", "count", round_even(F.col("_mae"), 4).alias("mae"), round_even(F.col("_rmse"), 4).alias("rmse"),
@@ -149,7 +150,7 @@ def energy_baseline_gate(table: DataFrame) -> DataFrame:
                  (round_even(r2, 4) >= R2_FLOOR).alias("passed")),
     )).alias("_g")).select("_g.*")
     both = rows.agg(F.bool_and("passed").alias("_all"))
-    return rows.crossJoin(both).select("gate", "actual", "threshold", "passed",
+    return with_scalars(rows, both).select("gate", "actual", "threshold", "passed",
                                        F.when(F.col("_all"), "PASS").otherwise("FAIL").alias("status"))
 
 
@@ -157,7 +158,7 @@ def energy_residual_histogram(table: DataFrame, bins: int = RESIDUAL_BINS) -> Da
     r = with_mean_prediction(table).select((F.col(LABEL) - F.col("prediction")).alias("r"))
     stats = r.agg(F.min("r").alias("lo"), F.max("r").alias("hi"), F.avg("r").alias("mean"), F.stddev_pop("r").alias("std"))
     width = (F.col("hi") - F.col("lo")) / bins
-    counted = r.crossJoin(F.broadcast(stats)).select(
+    counted = with_scalars(r, stats).select(
         F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.least(F.lit(bins), F.floor((F.col("r") - F.col("lo")) / width).cast("int") + 1)).alias("bin")
     ).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.filter(F.col("lo").isNotNull()).select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

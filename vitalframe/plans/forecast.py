@@ -23,6 +23,7 @@ from vitalframe.plans import lifting
 from vitalframe.plans.profiles import user_profiles
 from vitalframe.session import ensure_checkpoint_dir
 from vitalframe.sources.documents import latest_versions, user_of
+from vitalframe.operators.scalars import with_scalars
 
 TARGETS = [f"target_d{h}" for h in HORIZONS]
 # Session dates of flexibility workouts, tried in this order.
@@ -131,15 +132,14 @@ def time_cutoff(features: DataFrame) -> DataFrame:
     dates = features.select("ref_date").distinct()
     numbered = number_within_groups(dates, [], ["ref_date"], out="_pos")
     n = dates.agg(F.count(F.lit(1)).alias("_n"))
-    return numbered.crossJoin(n).filter(
+    return with_scalars(numbered, n).filter(
         F.col("_pos") == F.floor(F.col("_n") * F.lit(TRAIN_SHARE)) + 1
     ).select(F.col("ref_date").alias("cutoff"))
 
 
 def forecast_time_split(features: DataFrame) -> DataFrame:
     """Every feature row tagged train (before the cutoff date) or test."""
-    cut = F.broadcast(time_cutoff(features))
-    return features.select("user_id", "ref_date").crossJoin(cut).select(
+    return with_scalars(features.select("user_id", "ref_date"), time_cutoff(features)).select(
         "user_id", "ref_date", "cutoff",
         F.when(F.col("ref_date") < F.col("cutoff"), "train").otherwise("test").alias("part"),
     )
@@ -152,15 +152,15 @@ def feature_names(features: DataFrame) -> list[str]:
 def forecast_training_matrix(features: DataFrame) -> DataFrame:
     """Rows with all targets, features as doubles with nulls filled by exact training medians, tagged by part."""
     names = feature_names(features)
-    cut = F.broadcast(time_cutoff(features))
-    rows = features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)).crossJoin(cut)
+    rows = with_scalars(features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)),
+                        time_cutoff(features))
     rows = rows.select(
         "user_id", "ref_date",
         F.when(F.col("ref_date") < F.col("cutoff"), "train").otherwise("test").alias("part"),
         *[F.col(c).cast("double").alias(c) for c in names], *[F.col(t).cast("double").alias(t) for t in TARGETS],
     )
     medians = rows.filter(F.col("part") == "train").agg(*[F.median(c).alias(f"_med_{c}") for c in names])
-    filled = rows.crossJoin(F.broadcast(medians))
+    filled = with_scalars(rows, medians)
     return filled.select(
         "user_id", "ref_date", "part",
         *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in names], *TARGETS,
@@ -225,9 +225,9 @@ def forecast_slice_rmse(features: DataFrame) -> DataFrame:
     overall = t.agg(round_even(F.sqrt(F.avg("_e2")), 4).alias("overall_rmse"))
     sliced = t.select(F.lit("sex").alias("slice_type"), F.coalesce(F.col("sex_raw"), F.lit("unknown")).alias("slice"), "_e2") \
         .unionByName(t.select(F.lit("age_bucket").alias("slice_type"), _age_slice(F.col("age_raw")).alias("slice"), "_e2"))
-    per = sliced.groupBy("slice_type", "slice").agg(
+    per = with_scalars(sliced.groupBy("slice_type", "slice").agg(
         F.count(F.lit(1)).alias("n"), round_even(F.sqrt(F.avg("_e2")), 4).alias("rmse")
-    ).crossJoin(F.broadcast(overall))
+    ), overall)
     ratio = F.when(F.col("overall_rmse") != 0, F.col("rmse") / F.col("overall_rmse"))
     level = F.when(F.col("overall_rmse") == 0, "ok")
     for bound, name in SLICE_LEVELS:
@@ -245,7 +245,7 @@ def forecast_model_selection(metrics: DataFrame) -> DataFrame:
         "model", pos.alias("position"), round_even(F.col("rmse"), 4).alias("rmse_d7")
     )
     best = c.agg(F.min(F.struct("rmse_d7", "position")).alias("_b"))
-    return c.crossJoin(best).select("model", "position", "rmse_d7", (F.col("position") == F.col("_b.position")).alias("selected"))
+    return with_scalars(c, best).select("model", "position", "rmse_d7", (F.col("position") == F.col("_b.position")).alias("selected"))
 
 
 def forecast_model_gates(selection: DataFrame, slices: DataFrame, limit: float = FLEXIBILITY_RMSE_LIMIT,
@@ -260,7 +260,7 @@ def forecast_model_gates(selection: DataFrame, slices: DataFrame, limit: float =
     else:
         d = F.lit(float(deployed_rmse))
         comparison = F.when(r > d * DEPLOYED_TOLERANCE, "blocked").when(r < d, "improved").otherwise("similar")
-    return chosen.crossJoin(blocked).select(
+    return with_scalars(chosen, blocked).select(
         "model", "rmse_d7", "bias_blocked", passed.alias("passed"), comparison.alias("comparison"),
         (passed & (comparison != "blocked")).alias("promote"),
     )
@@ -397,13 +397,12 @@ def target_histograms(features: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFr
 
 def strength_naive_forecast_metrics(features: DataFrame, limit: float = STRENGTH_RMSE_LIMIT) -> DataFrame:
     """Last-score stand-in errors per horizon on the strength test rows, gated on the day-7 RMSE."""
-    cut = F.broadcast(time_cutoff(features))
-    test = features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)).crossJoin(cut).filter(
-        F.col("ref_date") >= F.col("cutoff"))
+    test = with_scalars(features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)),
+                        time_cutoff(features)).filter(F.col("ref_date") >= F.col("cutoff"))
     long = _by_horizon(test, {"last_score": F.col("ref_score")})
     m = regression_metrics(long, F.col("prediction"), F.col("actual"), [F.col("horizon")])
     gate = m.filter(F.col("horizon") == GATE_HORIZON).agg(F.coalesce(F.max(F.col("rmse") <= limit), F.lit(False)).alias("passed"))
-    return m.crossJoin(gate).select(F.col("horizon").cast("int").alias("horizon"), "n", "rmse", "mae", "r2", "passed")
+    return with_scalars(m, gate).select(F.col("horizon").cast("int").alias("horizon"), "n", "rmse", "mae", "r2", "passed")
 
 
 # Queries over a folder of tables: each takes a session and the folder holding the tables.

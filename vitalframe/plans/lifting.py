@@ -13,6 +13,7 @@ from vitalframe.functions.numbers import pct, round_even
 from vitalframe.functions.text import blank_to_null, parse_double, parse_number_as_long
 from vitalframe.functions.times import parse_first_timestamp
 from vitalframe.operators.rules import issue_codes, require_columns
+from vitalframe.operators.scalars import with_scalars
 
 REQUIRED_COLUMNS = [
     "source_file", "row_no", "user_id", "date", "workout_name", "exercise_name",
@@ -211,7 +212,7 @@ def volume_concentration(volume: DataFrame, top_n: int = 5) -> DataFrame:
     share = F.when(
         F.col("total_volume") > 0, round_even(F.col("_top") * F.lit(100.0) / F.col("total_volume"), 2)
     ).otherwise(F.lit(0.0))
-    return totals.crossJoin(top_sum).select("unique_exercises", "total_volume", share.alias("top5_volume_pct"))
+    return with_scalars(totals, top_sum).select("unique_exercises", "total_volume", share.alias("top5_volume_pct"))
 
 
 def weight_trend(clean: DataFrame, days: int = 30) -> DataFrame:
@@ -219,7 +220,7 @@ def weight_trend(clean: DataFrame, days: int = 30) -> DataFrame:
     bounds = clean.agg(F.max("date").alias("_max")).select(
         (F.col("_max") - F.make_dt_interval(F.lit(days))).alias("_cutoff")
     )
-    marked = clean.crossJoin(F.broadcast(bounds)).withColumn("_recent", F.col("date") >= F.col("_cutoff"))
+    marked = with_scalars(clean, bounds).withColumn("_recent", F.col("date") >= F.col("_cutoff"))
     sides = marked.agg(
         F.count(F.when(F.col("_recent"), 1)).alias("_nr"),
         F.count(F.when(~F.col("_recent"), 1)).alias("_no"),

@@ -14,6 +14,7 @@ from vitalframe.functions.numbers import magnitude, pct, round_even
 from vitalframe.functions.text import blank_to_null, parse_double, parse_long, strip_ws
 from vitalframe.operators.rules import issue_codes, require_columns
 from vitalframe.operators.sequence import number_within_groups, running_sum_by_index
+from vitalframe.operators.scalars import with_scalars
 
 # Base names of accelerometer files; gyroscope files and anything else are skipped (case-sensitive glob *accel*.txt).
 ACCEL_FILE_PATTERN = r"accel.*\.txt$"
@@ -157,7 +158,7 @@ def sensor_cleaning_summary(lines: DataFrame) -> DataFrame:
 def magnitude_outliers(clean: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Count readings whose magnitude lies more than ``sigmas`` sample deviations above the mean.
 
-    Two global aggregates; the threshold is a one-row frame joined back by broadcast, so no row moves.
+    Two global aggregates; the threshold reaches the second as a scalar subquery, so no row moves.
     """
     m = magnitude(F.col("x"), F.col("y"), F.col("z"))
     stats = clean.agg(
@@ -165,10 +166,10 @@ def magnitude_outliers(clean: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> Data
         F.avg(m).alias("mean_m"),
         F.stddev_samp(m).alias("std_m"),
     ).withColumn("thr", F.col("mean_m") + F.lit(sigmas) * F.col("std_m"))
-    counted = clean.crossJoin(F.broadcast(stats.select("thr"))).agg(
+    counted = with_scalars(clean, stats.select("thr")).agg(
         F.count(F.when(m > F.col("thr"), 1)).alias("outlier_count")
     )
-    return stats.crossJoin(counted).select(
+    return with_scalars(stats, counted).select(
         F.col("total_rows"),
         round_even(F.col("mean_m"), 4).alias("mean_magnitude"),
         round_even(F.col("std_m"), 4).alias("std_magnitude"),
@@ -249,7 +250,7 @@ def user_stamina_outliers(stamina: DataFrame, sigmas: float = 2.0) -> DataFrame:
         F.count(F.lit(1)).alias("windows"),
     )
     spread = users.agg(F.avg("mean_stamina").alias("_m"), F.stddev_samp("mean_stamina").alias("_s"))
-    flagged = users.crossJoin(F.broadcast(spread))
+    flagged = with_scalars(users, spread)
     lo = F.col("_m") - F.lit(sigmas) * F.col("_s")
     hi = F.col("_m") + F.lit(sigmas) * F.col("_s")
     outlier = F.coalesce((F.col("mean_stamina") < lo) | (F.col("mean_stamina") > hi), F.lit(False))
