@@ -20,7 +20,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``folder`` (a path or a URI) and the folder's path inside it."""
+    """The file system of ``folder`` (a path or a URI) and the folder's path inside it.
+
+    Local files are mapped into memory when they are read."""
     if folder.startswith("file:"):
-        folder = "/" + folder[len("file:"):].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+        folder = "/" + folder[len("file:") :].lstrip("/")
+    store, path = fs.FileSystem.from_uri(folder)
+    return (fs.LocalFileSystem(use_mmap=True) if isinstance(store, fs.LocalFileSystem) else store), path

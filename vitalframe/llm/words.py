@@ -28,6 +28,9 @@ ALPHANUMERIC = byte_table((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)
 #: As above, without digits.
 ALPHABETIC = byte_table((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
+#: Bytes that stand before and after the letters of a word.
+_START, _END = 1, 2
+
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[0x41:0x5B] += 32
 
@@ -94,6 +97,42 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words
     return Words(data, offsets, start, end, np.searchsorted(offsets, start, side="right") - 1, hashes)
 
 
+def spell_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct word of a slice: its letters in a row of bytes, with their word; then each word's row and number."""
+    words = split_words(texts, ALPHABETIC)
+    _, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
+    size = words.end[first] - words.start[first]
+    word = np.repeat(np.arange(len(first)), size + 1)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
+    source = np.repeat(words.start[first], size + 1) + place
+    letters = np.where(place == size[word], _END, words.data[np.minimum(source, len(words.data) - 1)]) if len(word) else np.zeros(0, np.int64)
+    letters = np.where((letters >= 0x41) & (letters <= 0x5A), letters + 32, letters)
+    return letters.astype(np.uint64), place, words.row, number if len(first) else np.zeros(0, np.int64)
+
+
+def earlier_letters(letters: np.ndarray, place: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` bytes before each letter, packed in one number; bytes before the word's start are zero."""
+    packed = np.zeros(len(letters), dtype=np.uint64)
+    for back in range(1, count + 1):
+        earlier = np.concatenate([np.full(min(back, len(letters)), 0, np.uint64), letters[:-back]])
+        byte = np.where(place >= back, earlier, np.where(place == back - 1, _START, 0)).astype(np.uint64)
+        packed |= byte << np.uint64(8 * (back - 1))
+    return packed
+
+
+def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed history and letter of all words of a slice, with the count in toxic and in ordinary texts."""
+    for batch in slices(batches, "text"):
+        letters, place, row, number = spell_words(batch.column("text"))
+        toxic = batch.column("toxic").to_numpy().astype(np.int64)[row]
+        words = int(number.max()) + 1 if len(number) else 0
+        counts = np.bincount(2 * number + toxic, minlength=2 * words).reshape(-1, 2)
+        word = np.cumsum(place == 0) - 1
+        key, inverse = np.unique((_histories(letters, place) << np.uint64(8)) | letters, return_inverse=True)
+        both = [np.bincount(inverse, counts[word, c], len(key)).astype(np.int64) for c in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, both)], names=["expression", "ordinary", "toxic"])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``size`` bytes at most, or one row."""
     for batch in batches:
