@@ -59,8 +59,9 @@ class TextEncoder:
         pieces = self.pieces.findall(text.lower() if self.lower else text)
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-        for piece in set(pieces) - self.known.keys():
-            self.known[piece] = self._encode_piece(piece)
+        for piece in set(pieces):
+            if piece not in self.known:
+                self.known[piece] = self._encode_piece(piece)
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<u4")
 
 
