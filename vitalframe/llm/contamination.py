@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalframe.llm.storage import put_back, set_apart
 from vitalframe.llm.words import Words, slices, split_words
 from vitalframe.session import read_table
 
@@ -136,6 +137,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     return docs.drop("hit_bits")
 
 
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that hold no window of any benchmark item."""
+    return put_back(find_benchmark_passages(set_apart(docs), benchmark).where("n_hit = 0"), docs.columns)
+
+
 def find_benchmark_passages_at(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words and items that stand in each document of ``folder``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalframe.session import work_dir
 
@@ -19,6 +20,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``text`` and ``row``, which holds all other columns, so that new columns can't clash with theirs."""
+    return docs.select("text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
+
+
+def put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of what ``set_apart`` returned."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``folder`` (a path or a URI) and the folder's path inside it.
 

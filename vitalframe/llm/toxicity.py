@@ -37,6 +37,19 @@ def _last(length: int) -> Column:
     return F.col("h").bitwiseAND(F.lit((1 << (8 * length)) - 1))
 
 
+def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed history and letter of all words of a slice, with the count in toxic and in ordinary texts."""
+    for batch in slices(batches, "text"):
+        letters, place, row, number = spell_words(batch.column("text"))
+        toxic = batch.column("toxic").to_numpy().astype(np.int64)[row]
+        words = int(number.max()) + 1 if len(number) else 0
+        counts = np.bincount(2 * number + toxic, minlength=2 * words).reshape(-1, 2)
+        word = np.cumsum(place == 0) - 1
+        key, inverse = np.unique((earlier_letters(letters, place, HISTORY) << np.uint64(8)) | letters, return_inverse=True)
+        both = [np.bincount(inverse, counts[word, c], len(key)).astype(np.int64) for c in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, both)], names=["expression", "ordinary", "toxic"])
+
+
 def _slot(history: np.ndarray, letter: np.ndarray) -> np.ndarray:
     return mix((history << np.uint64(8)) | letter) & np.uint64(SLOTS - 1)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm.words import mix, slices
+from vitalframe.llm.words import mix, rightmost_minima, slices
 from vitalframe.session import read_table
 
 GRAM_CHARS = 8
@@ -35,15 +35,10 @@ def winnow(text: str | None, gram: int = GRAM_CHARS, window: int = WINDOW_GRAMS)
     rolled = np.zeros(count, dtype=np.uint64)
     for i in range(gram):
         rolled = rolled * np.uint64(_BASE) + chars[i : i + count] + np.uint64(1)
-    # The hash above the distance from the right end: the smallest value is the rightmost smallest hash.
-    keys = (mix(rolled) & np.uint64(0xFFFFFFFF << 32)) | np.arange(count - 1, -1, -1, dtype=np.uint64)
-    window, width = min(window, count), 1
-    while 2 * width <= window:
-        keys, width = np.minimum(keys[:-width], keys[width:]), 2 * width
-    if width < window:
-        keys = np.minimum(keys[: width - window], keys[window - width :])
-    chosen = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
-    return (chosen >> np.uint64(32)).astype(np.uint32), count - 1 - (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    hashes = mix(rolled)
+    places = rightmost_minima(hashes, min(window, count))
+    places = places[np.diff(places, prepend=-1) != 0]
+    return (hashes[places] >> np.uint64(32)).astype(np.uint32), places
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -68,6 +68,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Place of the smallest hash in every ``window`` consecutive ones, and of equal ones the rightmost; 32 bits count."""
+    count = len(hashes)
+    # The hash above the distance from the right end: the smallest value is the rightmost smallest hash.
+    keys = (hashes & np.uint64(0xFFFFFFFF << 32)) | np.arange(count - 1, -1, -1, dtype=np.uint64)
+    width = 1
+    while 2 * width <= window:
+        keys, width = np.minimum(keys[:-width], keys[width:]), 2 * width
+    if width < window:
+        keys = np.minimum(keys[: width - window], keys[window - width :])
+    return count - 1 - (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and each text's offset with the total at the end; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -120,19 +133,6 @@ def earlier_letters(letters: np.ndarray, place: np.ndarray, count: int) -> np.nd
     return packed
 
 
-def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed history and letter of all words of a slice, with the count in toxic and in ordinary texts."""
-    for batch in slices(batches, "text"):
-        letters, place, row, number = spell_words(batch.column("text"))
-        toxic = batch.column("toxic").to_numpy().astype(np.int64)[row]
-        words = int(number.max()) + 1 if len(number) else 0
-        counts = np.bincount(2 * number + toxic, minlength=2 * words).reshape(-1, 2)
-        word = np.cumsum(place == 0) - 1
-        key, inverse = np.unique((_histories(letters, place) << np.uint64(8)) | letters, return_inverse=True)
-        both = [np.bincount(inverse, counts[word, c], len(key)).astype(np.int64) for c in (0, 1)]
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, both)], names=["expression", "ordinary", "toxic"])
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``size`` bytes at most, or one row."""
     for batch in batches:
