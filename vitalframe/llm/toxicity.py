@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalframe.llm.storage import saved
+from vitalframe.llm.storage import put_back, saved, set_apart
 from vitalframe.llm.words import earlier_letters, mix, slices, spell_words
 from vitalframe.session import read_table
 
@@ -107,9 +109,19 @@ def ratio_table(ratios: DataFrame) -> np.ndarray:
     return table
 
 
-def _text_ratios(table: Callable[[], np.ndarray]) -> Callable:
+class ToxicityModel(NamedTuple):
+    """Log ratios of the two language models in ``SLOTS`` slots, and the logistic regression over ``FEATURES``."""
+
+    table: Broadcast
+    slopes: list[float]
+    offset: float
+
+
+def with_ratios(docs: DataFrame, table: Broadcast) -> DataFrame:
+    """``docs`` (``text`` and any other columns) with the columns ``FEATURES`` after its own."""
+
     def ratios(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = table()
+        values = table.value
         for batch in slices(batches, "text"):
             letters, place, row, number = spell_words(batch.column("text"))
             history = earlier_letters(letters, place, HISTORY)
@@ -120,56 +132,55 @@ def _text_ratios(table: Callable[[], np.ndarray]) -> Callable:
             words = np.maximum(np.bincount(row, minlength=batch.num_rows), 1)
             total = np.bincount(row, per_word[number], batch.num_rows)
             strong = np.bincount(row, np.maximum(per_word - STRONG_RATIO, 0)[number], batch.num_rows)
-            kept = batch.drop_columns("text")
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(total / words), pa.array(strong / words), pa.array(np.log1p(strong))], names=[*kept.schema.names, *FEATURES])
+            found = [pa.array(total / words), pa.array(strong / words), pa.array(np.log1p(strong))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *FEATURES])
 
-    return ratios
+    return docs.mapInArrow(ratios, T.StructType([*docs.schema.fields, *[T.StructField(name, T.DoubleType()) for name in FEATURES]]))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Score every row of ``docs`` (``doc_id``, ``text``) with models learnt from ``labelled`` (``doc_id``, ``text``, ``toxic``).
-
-    ``log_ratio`` is the difference of a text's two log-likelihoods, divided by its number of words; ``strong_ratio``
-    is the part of it by which single words exceed ``STRONG_RATIO``, and ``strong_total`` the logarithm of that part
-    before the division. A logistic regression turns them into a probability. It is fitted on the fifth of the labelled
-    rows (by a hash of ``doc_id``) that the models haven't seen; the models use all others.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the rows of ``docs`` (``doc_id``, ``text``) for which ``labels`` (``doc_id``, ``toxic``) has a label.
 
-    Returns ``doc_id``, the three values above, and ``score`` (0 to 1). Null texts and texts without letters have ratio zero and
-    get the score of that ratio. Rows of ``labelled`` with a null label or text are left out. If either class is
-    missing, the score rises with the ratio and is 0.5 at zero. Other columns of both tables are ignored.
+    A logistic regression turns the ratios of a text into a probability. It is fitted on the fifth of the labelled rows
+    (by a hash of ``doc_id``) that the language models haven't seen; the models use all others. Rows with a null label or text are left
+    out. If either class is missing, the score rises with the ratio and is 0.5 at zero.
     """
-    spark = docs.sparkSession
-    known = labelled.where("toxic is not null and text is not null").select("doc_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    # Labels grow with the corpus, so they are merged with it whatever their size.
+    labelled = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic").hint("merge"), "doc_id")
+    known = labelled.where("text is not null").select("doc_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
     known = known.withColumn("check", F.pmod(F.xxhash64("doc_id", F.lit("check")), F.lit(5)) == 0)
-    table = spark.sparkContext.broadcast(ratio_table(expression_ratios(known.where("not check"))))
-    ratios = _text_ratios(lambda: table.value)
+    table = docs.sparkSession.sparkContext.broadcast(ratio_table(expression_ratios(known.where("not check"))))
 
-    checked = saved(known.where("check").select("toxic", "text").mapInArrow(ratios, "toxic int, log_ratio double, strong_ratio double, strong_total double"), "calibration")
+    checked = saved(with_ratios(known.where("check").select("toxic", "text"), table).drop("text"), "calibration")
     classes = checked.agg(F.min("toxic"), F.max("toxic")).first()
-    slopes, offset = [1.0, 0.0, 0.0], 0.0
-    if classes[0] == 0 and classes[1] == 1:
-        rows = checked.select(F.col("toxic").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
-        model = LogisticRegression(maxIter=50).fit(rows)
-        slopes, offset = model.coefficients.toArray().tolist(), float(model.intercept)
-    schema = T.StructType([docs.schema["doc_id"], *[T.StructField(name, T.DoubleType()) for name in FEATURES]])
-    scored = docs.select("doc_id", "text").mapInArrow(ratios, schema)
-    logit = sum((slope * F.col(name) for slope, name in zip(slopes, FEATURES, strict=True)), F.lit(offset))
-    return scored.withColumn("score", 1 / (1 + F.exp(-logit)))
+    if classes[0] != 0 or classes[1] != 1:
+        return ToxicityModel(table, [1.0, 0.0, 0.0], 0.0)
+    rows = checked.select(F.col("toxic").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+    model = LogisticRegression(maxIter=50).fit(rows)
+    return ToxicityModel(table, model.coefficients.toArray().tolist(), float(model.intercept))
 
 
-def keep_ordinary(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` whose toxicity score is below ``threshold``; ``labels`` holds ``toxic`` for some ``doc_id``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add the columns ``FEATURES`` and ``score`` (0 to 1) to ``docs``, which must not have columns of these names.
 
-    Rows without a ``doc_id`` have no label to learn from and stay.
+    ``log_ratio`` is the difference of a text's two log-likelihoods, divided by its number of words; ``strong_ratio``
+    is the part of it by which single words exceed ``STRONG_RATIO``, and ``strong_total`` the logarithm of that part
+    before the division. Null texts and texts without letters have ratio zero and get the score of that ratio.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    toxic = score_toxicity(docs, known).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    logit = sum((slope * F.col(name) for slope, name in zip(model.slopes, FEATURES, strict=True)), F.lit(model.offset))
+    return with_ratios(docs, model.table).withColumn("score", 1 / (1 + F.exp(-logit)))
+
+
+def keep_ordinary(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` whose toxicity score is below ``threshold``; ``labels`` holds ``toxic`` for some ``doc_id``."""
+    model = learn_toxicity(docs, labels)
+    return put_back(score_toxicity(set_apart(docs), model).where(F.col("score") < threshold), docs.columns)
 
 
 def score_toxicity_at(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document in ``folder``; documents with crc32(doc_id) divisible by 5 are never learnt from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    known = docs.where(~held_out).join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, known).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "log_ratio")
+    model = learn_toxicity(docs.where(~held_out), read_table(spark, folder, "labels"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "log_ratio")

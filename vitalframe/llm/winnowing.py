@@ -84,7 +84,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     first = F.when(F.col("key") == top, F.lit(0)).when(F.col("key").isin(borders), F.col("own") + 1)
     stretches = F.array(F.struct(F.col("own").alias("stretch"), F.lit(False).alias("follows")), F.struct(first.alias("stretch"), F.lit(True).alias("follows")))
     dealt = keyed.withColumn("own", own).select("key", "doc_id", "text", F.inline(stretches)).where("stretch is not null")
-    return dealt.repartition(parts, "stretch").sortWithinPartitions("stretch", "follows", F.desc("key"), "text").select("stretch", "follows", "doc_id", "text")
+    return dealt.repartitionByRange(parts, "stretch").sortWithinPartitions("stretch", "follows", F.desc("key"), "text").select("stretch", "follows", "doc_id", "text")
 
 
 def compare_with_edited_text(docs: DataFrame) -> DataFrame:

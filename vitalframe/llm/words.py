@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, so that memory doesn't grow with the Arrow batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
