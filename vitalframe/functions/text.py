@@ -32,7 +32,9 @@ def parse_long(c: Column) -> Column:
 
 def parse_double(c: Column) -> Column:
     """Decimal number; unparsable, empty and NaN values become null."""
-    return F.nanvl(strip_ws(c).try_cast("double"), F.lit(None).cast("double"))
+    s = strip_ws(c)
+    # Spark also reads the number literals 1.5d and 1.5f, which aren't numbers in a data file.
+    return F.when(~s.rlike("[0-9.][dDfF]$"), F.nanvl(s.try_cast("double"), F.lit(None).cast("double")))
 
 
 def parse_number_as_long(c: Column) -> Column:

@@ -17,9 +17,6 @@ from vitalframe.session import ensure_checkpoint_dir
 # Pieces of a group beyond this many rows per task are chained through offsets, not one window.
 DEFAULT_CHUNK_ROWS = 50_000
 
-# The offsets table is broadcast only while it has at most this many rows; above it a shuffle join is used.
-BROADCAST_OFFSET_ROWS = 2_000_000
-
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
@@ -35,7 +32,6 @@ def number_within_groups(
     order: Sequence[str],
     out: str = "position",
     partitions: int | None = None,
-    broadcast_rows: int = BROADCAST_OFFSET_ROWS,
 ) -> DataFrame:
     """Add a 1-based ``out`` position of each row inside its ``keys`` group, ordered by ``order``.
 
@@ -44,8 +40,8 @@ def number_within_groups(
     several tasks; each task numbers its own run of the group from ``monotonically_increasing_id`` and a
     small table of run sizes gives every run the count of rows that come before it. The numbered rows are
     checkpointed to the shared checkpoint folder so both uses see the same ids, lineage is cut and a lost
-    executor costs no recomputation. The offsets table has at most one row per group and task; it is
-    broadcast only after its size has been checked.
+    executor costs no recomputation. The offsets table has at most one row per group and task; adaptive
+    execution picks the join by its size.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -63,14 +59,12 @@ def number_within_groups(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mid").alias("_seq_first")
     )
     before = Window.partitionBy(*keys).orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select(
+    right = runs.select(
         "_seq_part",
         *keys,
         "_seq_first",
         F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_before"),
-    ).checkpoint(eager=True)
-    small = offsets.count() <= broadcast_rows
-    right = F.broadcast(offsets) if small else offsets
+    )
     right = right.select(*[F.col(c).alias(f"_r_{c}") for c in ["_seq_part", *keys]], "_seq_first", "_seq_before")
     cond = ranged["_seq_part"] == right["_r__seq_part"]
     for k in keys:

@@ -71,8 +71,8 @@ def history_features(
     non_null = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in score_lags), F.lit(0))
     total = sum((F.coalesce(c, F.lit(0.0)) for c in score_lags), F.lit(0.0))
     mean5 = F.when(non_null > 0, total / non_null)
-    l1, l2, _, l4, l5 = score_lags[:5]
-    trend = (2 * l1 + l2 - l4 - 2 * l5) / 10.0
+    l1, l2, l3, l4, l5 = score_lags[:5]
+    trend = F.when(l3.isNotNull(), (2 * l1 + l2 - l4 - 2 * l5) / 10.0)
     featured = lagged.select(
         "*", counts[7], counts[14], mean5.alias("mean_score_5"), trend.alias("score_trend_5"),
         F.col("days_ago_lag_1").alias("days_since_last"),

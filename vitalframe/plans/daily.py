@@ -49,7 +49,7 @@ def clock_minutes(text: Column) -> Column:
     m = F.regexp_extract_all(text, F.lit(r"^(\d+):(\d+)$"), 0)
     h = F.regexp_extract(text, r"^(\d+):(\d+)$", 1)
     mi = F.regexp_extract(text, r"^(\d+):(\d+)$", 2)
-    return F.when(F.size(m) > 0, (h.cast("int") * 60 + mi.cast("int")).cast("int"))
+    return F.when(F.size(m) > 0, (h.try_cast("int").cast("long") * 60 + mi.try_cast("int")).try_cast("int"))
 
 
 def midpoint_minutes(start: Column, end: Column) -> Column:
@@ -162,7 +162,7 @@ def _type_errors(v: Column, spec, absent_is_null: bool) -> Column:
     for key, kind, nullable in spec:
         t = J.jtype(v, key)
         ok = J.is_text(t) if kind == "text" else J.is_number(t)
-        null = t == "VOID"
+        null = F.coalesce(t == "VOID", F.lit(False))
         absent = t.isNull()
         bad = ~ok & ~(null & F.lit(nullable))
         if absent_is_null:

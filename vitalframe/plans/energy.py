@@ -15,6 +15,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.operators.sequence import number_within_groups
 from vitalframe.functions.numbers import round_even
 from vitalframe.operators.rules import require_columns
 from vitalframe.plans.daily import daily_joined_from
@@ -90,7 +91,7 @@ def survey_energy_table(survey: DataFrame) -> DataFrame:
 
 def daily_energy_table(joined: DataFrame) -> DataFrame:
     """Model features and energy label from the daily app table; rows without a label are dropped."""
-    bmi_value = F.col("weight") / F.pow(F.col("height") / 100.0, 2)
+    bmi_value = F.try_divide(F.col("weight"), F.pow(F.col("height") / 100.0, 2))
     bmi = (F.when((bmi_value > 0) & (bmi_value <= 18.5), 0.0).when((bmi_value > 18.5) & (bmi_value <= 25), 1.0)
            .when((bmi_value > 25) & (bmi_value <= 30), 2.0).when((bmi_value > 30) & (bmi_value <= 100), 3.0).otherwise(1.0))
     attempts = F.col("attempts_count").cast("double")
@@ -103,14 +104,13 @@ def daily_energy_table(joined: DataFrame) -> DataFrame:
 
 
 def energy_holdout_split(table: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
-    """Exactly ceil(share * n) rows in test, chosen by a seeded hash of user_id (a top-k per task)."""
-    n = table.count()
-    k = math.ceil(share * n)
-    h = F.xxhash64(F.lit(seed), F.col("user_id"))
-    test = table.select("user_id").orderBy(h, "user_id").limit(k).select("user_id", F.lit("test").alias("part"))
-    return table.select("user_id").join(test, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("part"), F.lit("train")).alias("part")
-    )
+    """Exactly ceil(share * n) rows in test: the first in the order of a seeded hash of user_id.
+
+    The rows are numbered range by range, so no task holds more than its own range."""
+    hashed = table.select("user_id", F.xxhash64(F.lit(seed), F.col("user_id")).alias("_h"))
+    numbered = number_within_groups(hashed, [], ["_h", "user_id"])
+    size = math.ceil(share * table.count())
+    return numbered.select("user_id", F.when(F.col("position") <= size, "test").otherwise("train").alias("part"))
 
 
 def with_mean_prediction(table: DataFrame) -> DataFrame:
@@ -130,11 +130,11 @@ def energy_baseline_slices(table: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.avg(F.abs("_e")).alias("_mae"), F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("_rmse"),
         F.avg("prediction").alias("_mp"), F.avg(LABEL).alias("_ma"), F.stddev_pop("prediction").alias("_sp"),
     ), overall)
-    dev = F.when(F.col("_omae") == 0, 0.0).otherwise(round_even(F.abs(F.col("_mae") - F.col("_omae")) * 100 / F.col("_omae"), 2))
+    dev = F.when(F.col("_omae") == 0, 0.0).otherwise(F.abs(F.col("_mae") - F.col("_omae")) * 100 / F.col("_omae"))
     return per.select(
         "slice_type", "slice", "count", round_even(F.col("_mae"), 4).alias("mae"), round_even(F.col("_rmse"), 4).alias("rmse"),
         round_even(F.col("_mp"), 4).alias("mean_prediction"), round_even(F.col("_ma"), 4).alias("mean_actual"),
-        round_even(F.col("_sp"), 4).alias("prediction_spread"), dev.alias("mae_deviation_pct"),
+        round_even(F.col("_sp"), 4).alias("prediction_spread"), round_even(dev, 2).alias("mae_deviation_pct"),
         (dev > SLICE_DEVIATION_PCT).alias("flagged"),
     )
 

@@ -51,8 +51,8 @@ def sensor_cleaning_run(lines: DataFrame, out_dir: str, metrics_dir: str, run_id
 
 def write_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> None:
     """Add ``df`` as the snapshot of a run under ``run_ts=`` (earlier snapshots stay)."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).write.mode("overwrite").partitionBy("run_ts").parquet(root)
+    stamped = df.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts").parquet(root)
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Accelerometer files: parse, de-duplicate, validate, and turn clean readings into a stamina report.
 
 Input is one row per physical line of the raw text files: ``(source_file, line_no, line)``. Each line is
-``user,activity,timestamp,x,y,z;``. The functions below build lazy DataFrames; only the job runner in
-``vitalframe.plans.sensor_job`` writes files and runs actions.
+``user,activity,timestamp,x,y,z;``. The functions below build lazy DataFrames; ``vitalframe.plans.runs`` has the
+jobs that write files.
 """
 
 from __future__ import annotations
@@ -37,10 +37,13 @@ OUTPUT_COLUMNS = ["user", "activity", "timestamp", "x", "y", "z", "source_file"]
 
 
 def select_accel_files(lines: DataFrame, pattern: str = ACCEL_FILE_PATTERN) -> DataFrame:
-    """Keep lines of files whose base name matches the accelerometer pattern."""
+    """Keep lines of files whose base name matches the accelerometer pattern; it is an error if there is none."""
     require_columns(lines, ["source_file", "line_no", "line"], "sensor lines")
     base = F.regexp_extract(F.col("source_file"), r"([^/]+)$", 1)
-    return lines.filter(base.rlike(pattern))
+    kept = lines.filter(base.rlike(pattern))
+    if kept.select("source_file").isEmpty():
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return kept
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Metric-event exports as JSON lines partitioned by day and metric, in batch for one day and as a stream.
 
 The batch export checks every selected event before writing any file and replaces only that day's
-partitions. The stream export uses Spark's file sink, whose commit log and the query checkpoint make every
-document version land exactly once however often the query stops and restarts.
+partitions. The stream export looks up the versions of a batch among those already written for the same days,
+so every version lands exactly once, however late it arrives and however often the query stops and restarts.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from vitalframe.sources.documents import last_segment, latest_versions, user_of
 
 MAX_RECORDS_PER_FILE = 5000
 MAX_EVENTS_PER_DAY = 500_000
-# Duplicate deliveries of a version arrive close together in update_time; state older than this is dropped.
-DEDUP_LATENESS = "1 day"
+# Written with microseconds, as versions are told apart by their update time.
+TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+VERSION_SCHEMA = "uid string, eventId string, update_time timestamp, doc string, day string, metric string"
 
 
 def _record(doc: Column) -> Column:
@@ -38,11 +39,12 @@ def day_events(docs: DataFrame, target_day: str) -> DataFrame:
     )
 
 
-def export_day(docs: DataFrame, target_day: str, out_dir: str, require_validation: bool = True) -> DataFrame:
-    """Write one day's metric events under ``day=/metric=`` and return the written records.
+def export_day(docs: DataFrame, target_day: str, out_dir: str, require_validation: bool = True,
+               max_events: int | None = MAX_EVENTS_PER_DAY) -> DataFrame:
+    """Write one day's metric events under ``day=/metric=`` and return the records as read back from there.
 
     Fails before writing anything when validation of the day fails, when an event lacks a metric, or when
-    the day has more than the allowed number of events.
+    the day has more than ``max_events`` events (None: no limit).
     """
     spark = docs.sparkSession
     if require_validation:
@@ -56,18 +58,35 @@ def export_day(docs: DataFrame, target_day: str, out_dir: str, require_validatio
     ).first()
     if check["bad"] > 0:
         raise RuntimeError(f"{check['bad']} metric events of {target_day} have no metric; nothing written")
-    if check["n"] > MAX_EVENTS_PER_DAY:
-        raise RuntimeError(f"{check['n']} metric events on {target_day} exceed {MAX_EVENTS_PER_DAY}; nothing written")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    if max_events is not None and check["n"] > max_events:
+        raise RuntimeError(f"{check['n']} metric events on {target_day} exceed {max_events}; nothing written")
     (
         events.select(_record(F.col("doc")).alias("value"), F.lit(target_day).alias("day"), "metric")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("day", "metric")
         .text(out_dir)
     )
     events.unpersist()
-    return day_events(docs, target_day)
+    written = spark.read.schema("value string, day string, metric string").text(out_dir).filter(F.col("day") == target_day)
+    v = F.get_json_object
+    return written.select(v("value", "$.uid").alias("uid"), v("value", "$.eventId").alias("eventId"), "metric", F.col("value").alias("doc"))
+
+
+def _add_new_versions(versions: DataFrame, folder: str, partitions: list[str], batch_id: int) -> None:
+    """Write the ``versions`` that no earlier batch has written to ``folder``, under their ``partitions`` and ``batch=``.
+
+    Only days of this batch are read. A batch that is repeated after a failure replaces what it had written.
+    """
+    days = [r["day"] for r in versions.select("day").distinct().collect()]
+    earlier = read_export(versions.sparkSession, folder).filter(F.col("batch") != batch_id)
+    earlier = earlier.filter(F.col("day").isin(days) | F.col("day").isNull())
+    new = versions.join(earlier.select("uid", "eventId", "update_time"), ["uid", "eventId", "update_time"], "left_anti")
+    (
+        new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy(*partitions, "batch")
+        .options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **TIMESTAMPS).json(folder)
+    )
 
 
 def stream_export(spark: SparkSession, source_dir: str, out_dir: str, side_dir: str, checkpoint_dir: str,
@@ -75,38 +94,31 @@ def stream_export(spark: SparkSession, source_dir: str, out_dir: str, side_dir:
     """Start the streaming export of metric-event versions from Parquet files in ``source_dir``.
 
     Each distinct ``(doc_path, update_time)`` is written once under ``day=/metric=`` of ``out_dir`` (JSON
-    lines); versions without a metric or day text go to ``side_dir``. Returns the two started queries.
+    lines), also when it arrives long after later ones; versions without a metric or day text go to ``side_dir``.
+    Returns the started query.
     """
-    src = (
-        spark.readStream.schema(schema).parquet(source_dir)
-        .filter(F.col("collection") == "metric_events")
-        .withWatermark("update_time", DEDUP_LATENESS)
-        .dropDuplicatesWithinWatermark(["doc_path", "update_time"])
-    )
+    for folder in (out_dir, side_dir):  # so that the first batch finds a folder to read
+        spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").json(folder)
     v = J.parse(F.col("doc"))
-    rows = src.select(
+    versions = spark.readStream.schema(schema).parquet(source_dir).filter(F.col("collection") == "metric_events").select(
         user_of(F.col("doc_path")).alias("uid"), last_segment(F.col("doc_path")).alias("eventId"), "update_time",
-        J.text(v, "day").alias("day"), J.text(v, "metric").alias("metric"), "doc",
+        "doc", J.text(v, "day").alias("day"), J.text(v, "metric").alias("metric"),
     )
-    good = F.col("metric").isNotNull() & (F.col("metric") != "") & F.col("day").isNotNull() & (F.col("day") != "")
+    good = F.coalesce((F.col("metric") != "") & (F.col("day") != ""), F.lit(False))
+
+    def export(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["uid", "eventId", "update_time"]).persist()
+        _add_new_versions(batch.filter(good), out_dir, ["day", "metric"], batch_id)
+        _add_new_versions(batch.filter(~good), side_dir, [], batch_id)
+        batch.unpersist()
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    main = (
-        rows.filter(good).writeStream.format("json").partitionBy("day", "metric")
-        .option("path", out_dir).option("checkpointLocation", f"{checkpoint_dir}/main")
-        .trigger(**trigger).start()
-    )
-    side = (
-        rows.filter(~good).writeStream.format("json")
-        .option("path", side_dir).option("checkpointLocation", f"{checkpoint_dir}/side")
-        .trigger(**trigger).start()
-    )
-    return main, side
+    return versions.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Committed records of a streaming export (the file sink's log hides uncommitted files)."""
-    schema = "uid string, eventId string, update_time timestamp, doc string, day string, metric string"
-    return spark.read.schema(schema).json(out_dir).select("uid", "eventId", "update_time", "day", "metric", "doc")
+    """Records of a streaming export, with the number of the ``batch`` that wrote each."""
+    return spark.read.schema(f"{VERSION_SCHEMA}, batch long").options(**TIMESTAMPS).json(out_dir)
 
 
 def metric_event_export_at(spark, root: str) -> DataFrame:
