@@ -59,6 +59,29 @@ def midpoint_minutes(start: Column, end: Column) -> Column:
     return F.when(start.isNull() | end.isNull(), F.lit(None)).when(start <= end, same_day).otherwise(wrapped)
 
 
+def sleep_clock_hours(docs: DataFrame) -> DataFrame:
+    """Hours slept per user and day of waking, from bed and wake times rather than the hours typed in.
+
+    A sleep starts on the log's date at ``bedTime`` and ends at the first ``wakeTime`` from then on. Logs with other than a
+    real date and two 24-hour clock texts are left out; logs of one user with equal start and end are one sleep.
+    """
+    v = J.parse(F.col("doc"))
+    clock = r"^([01]\d|2[0-3]):[0-5]\d$"
+    logs = latest_versions(docs, "sleep_logs").select(
+        user_of(F.col("doc_path")).alias("user_id"), J.text(v, "date").alias("_date"),
+        J.text(v, "bedTime").alias("_bed"), J.text(v, "wakeTime").alias("_wake"),
+    ).filter(F.col("_date").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.col("_bed").rlike(clock) & F.col("_wake").rlike(clock))
+    start, end = clock_minutes(F.col("_bed")), clock_minutes(F.col("_wake"))
+    slept = logs.select(
+        "user_id", F.try_to_date("_date", "yyyy-MM-dd").alias("_night"), start.alias("_start"),
+        F.pmod(end - start, F.lit(MINUTES_PER_DAY)).alias("_minutes"),
+    ).filter(F.col("_night").isNotNull()).distinct()
+    woke = F.date_add("_night", F.floor((F.col("_start") + F.col("_minutes")) / MINUTES_PER_DAY).cast("int"))
+    return slept.groupBy("user_id", woke.alias("date")).agg(
+        (F.sum("_minutes") / 60).alias("sleep_hours"), F.count(F.lit(1)).alias("sleeps")
+    )
+
+
 def sleep_features(docs: DataFrame) -> DataFrame:
     """One row per user and night with hours, clock minutes, midpoint, satisfaction and trailing means."""
     latest = latest_versions(docs, "sleep_logs").select(
@@ -326,6 +349,12 @@ def _docs(spark, root: str) -> DataFrame:
     return read_table(spark, root, "app_documents")
 
 
+def sleep_clock_hours_at(spark, root: str) -> DataFrame:
+    from vitalframe.session import read_table
+
+    return sleep_clock_hours(read_table(spark, root, "app_documents"))
+
+
 def sleep_features_at(spark, root: str) -> DataFrame:
     return sleep_features(_docs(spark, root))
 

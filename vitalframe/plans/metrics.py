@@ -7,7 +7,7 @@ is a valid date and whose score is a JSON number from 0 to 100.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalframe.functions import json as J
@@ -72,6 +72,27 @@ def current_scores(usable: DataFrame) -> DataFrame:
     )
 
 
+def metric_leaderboard(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Place of every user who agreed to appear on leaderboards, for each metric of ``current_scores``.
+
+    Equal scores share a place. Places come from the numbers of players with each score, as scores have one decimal
+    from 0 to 100, so no task sorts all players of a metric.
+    """
+    profile = J.parse(F.col("doc"))
+    players = latest_versions(docs, "users").select(
+        user_of(F.col("doc_path")).alias("user_id"), J.text(profile, "displayName").alias("display_name"),
+        F.try_variant_get(profile, "$.privacy.shareLeaderboard", "boolean").alias("_shares"),
+        F.schema_of_variant(F.try_variant_get(profile, "$.privacy.shareLeaderboard", "variant")).alias("_type"),
+    ).filter((F.col("_type") == "BOOLEAN") & F.col("_shares"))
+    ranked = scores.filter(F.col("score").isNotNull()).join(players, "user_id").select("metric", "user_id", "display_name", "score")
+    better = Window.partitionBy("metric").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = ranked.groupBy("metric", "score").agg(F.count(F.lit(1)).alias("_n")).select(
+        "metric", "score", (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).alias("place"),
+        F.sum("_n").over(Window.partitionBy("metric")).alias("players"),
+    )
+    return ranked.join(places, ["metric", "score"]).select("metric", "user_id", "display_name", "score", "place", "players")
+
+
 def score_changes(usable: DataFrame) -> DataFrame:
     """Each usable event's change from the user's first score of the metric, from the previous score, and
     days since the previous event (ordered by ts, then path).
@@ -127,3 +148,9 @@ def current_scores_at(spark, root: str) -> DataFrame:
 
 def score_changes_at(spark, root: str) -> DataFrame:
     return score_changes(_usable(spark, root))
+
+
+def metric_leaderboard_at(spark, root: str) -> DataFrame:
+    from vitalframe.session import read_table
+
+    return metric_leaderboard(read_table(spark, root, "app_documents"), current_scores_at(spark, root))

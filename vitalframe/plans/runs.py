@@ -7,11 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalframe.plans import sensor
 
 METRICS_SCHEMA = "run_id string, logged_at timestamp, job string, step string, metric string, value double"
-SNAPSHOT_COLUMNS = ["run_ts", "user", "window_id", "activity", "x", "y", "z", "stamina"]
 
 
 def log_metrics(spark: SparkSession, table_dir: str, run_id: str, job: str, step: str, values: dict) -> None:
@@ -55,22 +55,23 @@ def write_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> None:
     stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts").parquet(root)
 
 
-def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of the newest snapshot only, or no rows when there is none.
+def latest_snapshot(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
+    """Rows of the newest snapshot only, in the columns of ``schema``, or no rows when there is none.
 
     The newest run time comes from the partition column alone (no data columns are read); the filter on it
     prunes every other run's files.
     """
+    empty = spark.createDataFrame([], schema)
     try:
         snaps = spark.read.parquet(root)
     except Exception as err:  # a missing folder means no snapshot yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return empty
         raise
     newest = snaps.agg(F.max("run_ts").alias("m")).first()["m"]
     if newest is None:
-        return spark.createDataFrame([], schema)
-    return snaps.filter(F.col("run_ts") == F.lit(newest)).select(*SNAPSHOT_COLUMNS)
+        return empty
+    return snaps.filter(F.col("run_ts") == F.lit(newest)).select(*empty.columns)
 
 
 def run_metrics_log_in(lines: DataFrame, work_dir: str) -> DataFrame:
