@@ -5,6 +5,7 @@ holdout split, a stand-in predictor with its slices, gates and residuals, and Sp
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -15,6 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalframe.session import ensure_checkpoint_dir
 from vitalframe.operators.sequence import number_within_groups
 from vitalframe.functions.numbers import round_even
 from vitalframe.operators.rules import require_columns
@@ -42,6 +44,9 @@ MAE_LIMIT = 5.0
 R2_FLOOR = 0.7
 SLICE_DEVIATION_PCT = 20.0
 RESIDUAL_BINS = 40
+#: Spark ML fits that run at a time; each is a long series of small jobs.
+CONCURRENT_FITS = 8
+ROWS_PER_PARTITION = 100_000
 CV_FOLDS = 5
 SEARCH_DRAWS = 30
 
@@ -120,7 +125,13 @@ def with_mean_prediction(table: DataFrame) -> DataFrame:
 
 
 def energy_baseline_slices(table: DataFrame) -> DataFrame:
-    p = with_mean_prediction(table).withColumn("_e", F.col("prediction") - F.col(LABEL))
+    """Errors of the mean prediction by sex and age, and the slices that deviate from the overall error."""
+    return prediction_slices(with_mean_prediction(table))
+
+
+def prediction_slices(predicted: DataFrame) -> DataFrame:
+    """Errors of ``prediction`` by sex and age bucket, and whether a slice deviates from the overall error."""
+    p = predicted.withColumn("_e", F.col("prediction") - F.col(LABEL))
     label, _ = age_bucket(F.col("age"))
     sliced = p.select(F.lit("sex").alias("slice_type"), F.when(F.col("sex_numeric") == 0, "female").otherwise("male").alias("slice"),
                       "_e", "prediction", LABEL) \
@@ -173,7 +184,12 @@ def energy_residual_histogram(table: DataFrame, bins: int = RESIDUAL_BINS) -> Da
 
 
 def training_frame(table: DataFrame, split: DataFrame) -> DataFrame:
-    return table.join(split, "user_id")
+    """``table`` with each row's ``part``, checkpointed in as few partitions as its size needs.
+
+    Every fit reads the rows hundreds of times, and on a small table each needless task costs more than the work."""
+    ensure_checkpoint_dir(table.sparkSession)
+    rows = table.join(split, "user_id").checkpoint()
+    return rows.coalesce(1 + rows.count() // ROWS_PER_PARTITION).persist()
 
 
 def _pipeline(model) -> Pipeline:
@@ -187,11 +203,13 @@ def _pipeline(model) -> Pipeline:
 
 
 def forest() -> RandomForestRegressor:
-    return RandomForestRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, numTrees=50, maxDepth=6)
+    return RandomForestRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, numTrees=100, maxDepth=8,
+                                 minInstancesPerNode=2)
 
 
 def boosted() -> GBTRegressor:
-    return GBTRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, maxIter=30, maxDepth=3, stepSize=0.1)
+    return GBTRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, maxIter=150, maxDepth=6, stepSize=0.1,
+                        subsamplingRate=0.8)
 
 
 def _mae() -> RegressionEvaluator:
@@ -202,10 +220,13 @@ def energy_cross_validation(train: DataFrame, model=None, folds: int = CV_FOLDS)
     """MAE of each of ``folds`` seeded folds of the training rows, with their mean and population std."""
     model = model or forest()
     folded = train.withColumn("_fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("user_id")), F.lit(folds)))
-    rows = []
-    for k in range(folds):
-        fitted = _pipeline(model).fit(folded.filter(F.col("_fold") != k))
-        rows.append((k + 1, float(_mae().evaluate(fitted.transform(folded.filter(F.col("_fold") == k))))))
+
+    def held_out_mae(k: int) -> tuple[int, float]:
+        fitted = _pipeline(model.copy()).fit(folded.filter(F.col("_fold") != k))
+        return k + 1, float(_mae().evaluate(fitted.transform(folded.filter(F.col("_fold") == k))))
+
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        rows = list(pool.map(held_out_mae, range(folds)))
     maes = np.array([m for _, m in rows])
     spark = train.sparkSession
     return spark.createDataFrame(
@@ -230,7 +251,7 @@ def _cv(kind: str, draws: int, folds: int):
     for params in search_space(kind, draws):
         grid.append({getattr(model, k): v for k, v in params.items()})
     return CrossValidator(estimator=_pipeline(model), estimatorParamMaps=grid or ParamGridBuilder().build(),
-                          evaluator=_mae(), numFolds=folds, seed=SEED, parallelism=4), grid
+                          evaluator=_mae(), numFolds=folds, seed=SEED, parallelism=CONCURRENT_FITS), grid
 
 
 def energy_hyperparameter_search(train: DataFrame, draws: int = SEARCH_DRAWS, folds: int = CV_FOLDS) -> DataFrame:
@@ -244,8 +265,12 @@ def energy_hyperparameter_search(train: DataFrame, draws: int = SEARCH_DRAWS, fo
     return train.sparkSession.createDataFrame(rows, "model string, trial int, params string, cv_mae double")
 
 
-def energy_model_training(table: DataFrame, split: DataFrame, folds: int = CV_FOLDS) -> DataFrame:
-    """Fit forest and boosted models, pick the lower cross-validated MAE, evaluate on the holdout and gate."""
+def energy_model_training(table: DataFrame, split: DataFrame, model_dir: str, folds: int = CV_FOLDS) -> DataFrame:
+    """Fit forest and boosted models, pick the lower cross-validated MAE, evaluate on the holdout, slice and gate.
+
+    The winner is saved to ``model_dir`` with its training medians. One row for each model; the winner's has its holdout
+    errors, the slices (sex, age bucket) whose error deviates from the overall one, and the gate.
+    """
     data = training_frame(table, split)
     train, test = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "test")
     scores = {}
@@ -257,9 +282,11 @@ def energy_model_training(table: DataFrame, split: DataFrame, folds: int = CV_FO
     pred = fitted.transform(test)
     mae = _mae().evaluate(pred)
     r2 = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="r2").evaluate(pred)
+    fitted.write().overwrite().save(model_dir)
+    flagged = sorted(f"{r.slice_type}={r.slice}" for r in prediction_slices(pred).filter("flagged").collect())
     rows = [(name, float(s), name == winner, float(mae) if name == winner else None,
-             float(r2) if name == winner else None) for name, (s, _) in scores.items()]
-    out = train.sparkSession.createDataFrame(rows, "model string, cv_mae double, selected boolean, test_mae double, test_r2 double")
+             float(r2) if name == winner else None, flagged if name == winner else None) for name, (s, _) in scores.items()]
+    out = train.sparkSession.createDataFrame(rows, "model string, cv_mae double, selected boolean, test_mae double, test_r2 double, flagged_slices array<string>")
     return out.withColumn("passed", F.when(F.col("selected"), (F.col("test_mae") <= MAE_LIMIT) & (F.col("test_r2") >= R2_FLOOR)))
 
 
@@ -323,8 +350,10 @@ def energy_hyperparameter_search_at(spark, root: str) -> DataFrame:
 
 
 def energy_model_training_at(spark, root: str) -> DataFrame:
+    from vitalframe.session import work_dir
+
     t = _survey(spark, root)
-    return energy_model_training(t, energy_holdout_split(t))
+    return energy_model_training(t, energy_holdout_split(t), f"{work_dir(spark, 'energy_model')}/model")
 
 
 def energy_tree_importance_at(spark, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -286,35 +288,19 @@ def standardised(names: Sequence[str], stats: dict[str, tuple[float, float]]) ->
 
 
 def fit_ridge(train_z: DataFrame, names: Sequence[str], targets: Sequence[str], alpha: float = RIDGE_ALPHA):
-    """Intercept and weights per target minimising sum (y - c - z.b)^2 + alpha |b|^2 (c unpenalised).
-
-    One distributed aggregate returns the Gram matrix of the features (shared by every target), their sums
-    and the cross products with each target: p(p+1)/2 + p(1 + targets) numbers. Each (p x p) system is
-    then solved on the driver.
-    """
-    p = len(names)
-    cols = [F.col(c) for c in names]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(f"sz{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(cols[i] * cols[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
-    for t, y in enumerate(targets):
-        aggs.append(F.sum(y).alias(f"sy{t}"))
-        aggs += [F.sum(c * F.col(y)).alias(f"zy{t}_{i}") for i, c in enumerate(cols)]
-    r = train_z.agg(*aggs).first()
-    n = r["n"]
-    sz = np.array([r[f"sz{i}"] or 0.0 for i in range(p)])
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = r[f"g{i}_{j}"] or 0.0
-    zbar = sz / n
-    lhs = g - n * np.outer(zbar, zbar) + alpha * np.eye(p)
+    """Intercept and weights per target minimising sum (y - c - z.b)^2 + alpha |b|^2 (c unpenalised)."""
+    spread = train_z.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_pop(c).alias(c) for c in [*names, *targets]]).first()
+    used = [c for c in names if spread[c]]  # a constant feature has weight zero
+    rows = VectorAssembler(inputCols=used, outputCol="_features").transform(train_z).select("_features", *targets).persist()
     fits = {}
-    for t, y in enumerate(targets):
-        zy = np.array([r[f"zy{t}_{i}"] or 0.0 for i in range(p)])
-        ybar = (r[f"sy{t}"] or 0.0) / n
-        b = np.linalg.solve(lhs, zy - n * zbar * ybar)
-        fits[y] = (float(ybar - zbar @ b), b)
+    for y in targets:
+        # Spark minimises the mean error of a target divided by its deviation, so the penalty is scaled alike.
+        penalty = alpha * (spread[y] or 1.0) / spread["n"]
+        ridge = LinearRegression(featuresCol="_features", labelCol=y, regParam=penalty, standardization=False, solver="normal")
+        model = ridge.fit(rows)
+        weights = dict(zip(used, model.coefficients.toArray(), strict=True))
+        fits[y] = (float(model.intercept), np.array([weights.get(c, 0.0) for c in names]))
+    rows.unpersist()
     return fits
 
 
