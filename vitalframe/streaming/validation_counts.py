@@ -10,8 +10,9 @@ from vitalframe.plans.validation import (
     DATE_PATTERN, MAX_ERROR_PCT, MIN_DOCS_FOR_GATE, finding_counts, metric_event_checks, quiz_attempt_checks,
     sleep_log_checks,
 )
-from vitalframe.streaming.exports import DEDUP_LATENESS
 
+# Repeated deliveries of a version arrive close together in update_time; older ones are let go from the state.
+DEDUP_LATENESS = "1 day"
 CHECKED = {"metric_events": metric_event_checks, "sleep_logs": sleep_log_checks, "quiz_attempts": quiz_attempt_checks}
 
 
