@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in training sequences."""
+    """Token ids of each piece of each document, with their place in training sequences."""
     return pack_documents(docs)
 
 

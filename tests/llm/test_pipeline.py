@@ -32,3 +32,4 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(kept["near_duplicates"]) == {*docs, 300} - {200, 201}
     assert kept["repeated_passages"][202]["text"] == docs[202] and passage not in kept["repeated_passages"][203]["text"]
     assert set(kept["contamination"]) == {*docs, 300} - {200, 201, 204} == set(kept["packing"])
+    assert all(len(r["ids"]) == 4 * r["length"] for r in kept["packing"].values())

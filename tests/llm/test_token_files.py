@@ -40,6 +40,16 @@ def test_every_piece_has_its_place(spark):
     assert len({r["sequence_id"] for r in packed}) == 3
 
 
+def test_sequences_hold_the_tokens_of_every_text(spark):
+    texts = {1: "word " * 5000, 2: "short text", 3: "another one"}
+    packed = pack_documents(spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA)).collect()
+    tokenizer, ids = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), {i: [] for i in texts}
+    for r in sorted(packed, key=lambda r: r["start"]):
+        ids[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(r["ids"]) == 4 * r["length"]
+    assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+
+
 def _gapless(places, size):
     ends = {}
     for sequence, offset, length in sorted(places):

@@ -107,11 +107,11 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
-    """Tokenise and pack ``docs``; the ids of each piece are reduced to their CRC-32 (``ids_crc32``)."""
-    pieces = token_pieces(docs, tokenizer or tokenizer_file("word_bpe_49k.json"), end_id)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Tokenise and pack ``docs``: the token ids of each piece, and the sequence and offset at which they stand."""
+    return pack_pieces(token_pieces(docs, tokenizer or tokenizer_file("word_bpe_49k.json"), end_id))
 
 
 def pack_documents_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every piece of every document in ``folder`` in sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Place of every piece of every document in ``folder`` in sequences of 4096 tokens, with the CRC-32 of its packed ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
