@@ -1,6 +1,8 @@
 import random
 
-from vitalframe.llm.toxicity import keep_ordinary, learn_toxicity, score_toxicity
+import numpy as np
+
+from vitalframe.llm.toxicity import keep_ordinary, learn_toxicity, look_up, ratio_table, score_toxicity
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -26,6 +28,12 @@ def test_held_out_texts_are_told_apart(spark):
     assert sum((r["score"] >= 0.5) == r["doc_id"] % 2 for r in scored) >= 98
 
 
+def test_every_expression_has_its_own_ratio(spark):
+    table = ratio_table(spark.range(0, 60_000, 2).selectExpr("id * 65537 expression", "double(id) ratio"))
+    found = look_up(table, np.arange(60_000, dtype=np.uint64) * np.uint64(65537))
+    assert (found[::2] == np.arange(0, 60_000, 2)).all() and np.isnan(found[1::2]).all()
+
+
 def test_odd_rows(spark):
     rows = [*_corpus(200), (None, "silent rain", None), (900, None, "x"), (901, "", "x"), (902, "12 34", "x"), (0, None, "x")]
     docs = spark.createDataFrame(rows, SCHEMA)

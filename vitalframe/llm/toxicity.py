@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalframe.llm.storage import put_back, saved, set_apart
-from vitalframe.llm.words import earlier_letters, mix, slices, spell_words
+from vitalframe.llm.words import earlier_letters, slices, spell_words
 from vitalframe.session import read_table
 
 #: A letter is predicted from this many letters before it, word start included.
@@ -26,9 +25,6 @@ SHORTER_HISTORIES = (3, 1)
 DISCOUNT = 0.75
 #: Letters' worth of trust in the shared counts; a history that a class has seldom seen says little about the class.
 PRIOR = 5.0
-#: Slots of the table that holds the models' log ratios. Its size is the same for any corpus; expressions that share a
-#: slot share the mean of their ratios, weighted by how often they occur.
-SLOTS = 1 << 22
 #: Log ratio from which a word counts as strong evidence. Below it, ratios mostly tell which languages a class has more of.
 STRONG_RATIO = 2.0
 FEATURES = ("log_ratio", "strong_ratio", "strong_total")
@@ -52,10 +48,6 @@ def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, both)], names=["expression", "ordinary", "toxic"])
 
 
-def _slot(history: np.ndarray, letter: np.ndarray) -> np.ndarray:
-    return mix((history << np.uint64(8)) | letter) & np.uint64(SLOTS - 1)
-
-
 def expression_ratios(labelled: DataFrame) -> DataFrame:
     """Log ratio of the two models for every expression (letter after a history) of ``labelled`` (``text``, ``toxic``).
 
@@ -65,7 +57,7 @@ def expression_ratios(labelled: DataFrame) -> DataFrame:
     both. For an expression that was never seen, what is left is the ratio of the weights that the classes leave for
     backing off; it is returned with letter zero.
 
-    Returns ``expression`` (packed bytes), ``ratio``, ``weight`` (count).
+    Returns ``expression`` (packed bytes) and ``ratio``.
     """
     counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_expressions, "expression long, ordinary long, toxic long")
     counts = saved(counted.groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "expressions")
@@ -90,27 +82,31 @@ def expression_ratios(labelled: DataFrame) -> DataFrame:
     own = {k: F.greatest(F.col(k) - DISCOUNT, F.lit(0.0)) / (F.col(f"{k}_total") + PRIOR) for k in kinds}
     chance = {k: own[k] + left_over[k] * F.col("p") for k in kinds}
     seen = lower.join(totals, "h").select(
-        F.shiftleft("h", 8).bitwiseOR(F.col("c")).alias("expression"), F.log(chance["toxic"] / chance["ordinary"]).alias("ratio"), F.col("n").alias("weight")
+        F.shiftleft("h", 8).bitwiseOR(F.col("c")).alias("expression"), F.log(chance["toxic"] / chance["ordinary"]).alias("ratio")
     )
-    unseen = totals.select(F.shiftleft("h", 8).alias("expression"), F.log(left_over["toxic"] / left_over["ordinary"]).alias("ratio"), F.lit(1).cast("long").alias("weight"))
+    unseen = totals.select(F.shiftleft("h", 8).alias("expression"), F.log(left_over["toxic"] / left_over["ordinary"]).alias("ratio"))
     return seen.union(unseen)
 
 
-def ratio_table(ratios: DataFrame) -> np.ndarray:
-    """The ratios in ``SLOTS`` slots; NaN where no expression falls."""
+def ratio_table(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All expressions in order, and the ratio of each."""
+    found = ratios.select("expression", F.col("ratio").cast("float").alias("ratio")).toArrow()
+    expressions = found.column("expression").to_numpy().view(np.uint64)
+    order = np.argsort(expressions)
+    return expressions[order], found.column("ratio").to_numpy()[order]
 
-    def slotted(expression: pd.Series) -> pd.Series:
-        return pd.Series((mix(expression.to_numpy().view(np.uint64)) & np.uint64(SLOTS - 1)).astype(np.int32))
 
-    slots = ratios.select(F.pandas_udf(slotted, "int")("expression").alias("slot"), "ratio", "weight")
-    means = slots.groupBy("slot").agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
-    found, table = means.toArrow(), np.full(SLOTS, np.nan, dtype=np.float32)
-    table[found.column("slot").to_numpy()] = found.column("ratio").to_numpy()
-    return table
+def look_up(table: tuple[np.ndarray, np.ndarray], expressions: np.ndarray) -> np.ndarray:
+    """The ratio of each expression; NaN for those that ``table`` doesn't have."""
+    known, ratios = table
+    if not len(known):
+        return np.full(len(expressions), np.nan, dtype=np.float32)
+    at = np.minimum(np.searchsorted(known, expressions), len(known) - 1)
+    return np.where(known[at] == expressions, ratios[at], np.float32(np.nan))
 
 
 class ToxicityModel(NamedTuple):
-    """Log ratios of the two language models in ``SLOTS`` slots, and the logistic regression over ``FEATURES``."""
+    """Log ratios of the two language models by expression, and the logistic regression over ``FEATURES``."""
 
     table: Broadcast
     slopes: list[float]
@@ -125,9 +121,9 @@ def with_ratios(docs: DataFrame, table: Broadcast) -> DataFrame:
         for batch in slices(batches, "text"):
             letters, place, row, number = spell_words(batch.column("text"))
             history = earlier_letters(letters, place, HISTORY)
-            ratio = values[_slot(history, letters)]
+            ratio = look_up(values, (history << np.uint64(8)) | letters)
             missing = np.flatnonzero(np.isnan(ratio))
-            ratio[missing] = np.nan_to_num(values[_slot(history[missing], np.uint64(0))])
+            ratio[missing] = np.nan_to_num(look_up(values, history[missing] << np.uint64(8)))
             per_word = np.bincount(np.cumsum(place == 0) - 1, ratio, int(number.max()) + 1 if len(number) else 0)
             words = np.maximum(np.bincount(row, minlength=batch.num_rows), 1)
             total = np.bincount(row, per_word[number], batch.num_rows)
