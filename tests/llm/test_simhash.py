@@ -56,7 +56,15 @@ def test_odd_rows(spark):
     assert simhash(None) == simhash("  ") == 0 and simhash("a b") == simhash("A  b ")
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 3, 8, 12, 12]
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [3, 8, 12]
+
+
+def test_rows_with_the_same_id_are_judged_by_their_texts(spark):
+    """Made-up words; the second text of document 7 is a copy and the first is not."""
+    texts = [" ".join(f"{name}{i * i}" for i in range(300)) for name in ("rain", "snow", "wind")]
+    rows = [(1, texts[0], "x"), (1, texts[0], "x"), (7, texts[1], "x"), (7, texts[0], "x"), (None, texts[2], "x"), (None, texts[2], "x")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, texts[2]), (1, texts[0]), (7, texts[1])]
 
 
 def test_empty_table(spark):

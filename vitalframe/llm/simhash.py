@@ -120,6 +120,28 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
 
 
+def _row_key() -> Column:
+    """Hash of a row's ``doc_id`` and text."""
+    return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+
+
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``row_key`` and ``fingerprint`` of each row, and the ``component_id`` and the ``kept`` row of each fingerprint."""
+    prints = saved(docs.select("doc_id", _row_key().alias("row_key"), fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    # Rows without an id come last.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    labels = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    named = saved(
+        distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")),
+        "labelled-fingerprints",
+    )
+    smallest = named.groupBy("label").agg(F.min("first").alias("kept"))
+    groups = named.join(smallest, "label").select("fingerprint", F.col("kept.doc_id").alias("component_id"), "kept")
+    return prints, saved(groups, "fingerprint-groups")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Fingerprint every document and group those that are linked through close fingerprints.
 
@@ -128,27 +150,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_dis
     ``doc_id`` take part; a group in which no row has one gets a null ``component_id``. Other columns of ``docs`` are
     ignored. An empty table gives no rows.
     """
-    prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    labels = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
-    named = saved(
-        distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .select("fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label")),
-        "labelled-fingerprints",
-    )
-    smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = saved(named.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint-groups")
+    prints, groups = _grouped(docs, shingle, max_distance)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Rows of ``docs`` without near duplicates: of each group the document with the smallest ``doc_id`` stays.
+    """Rows of ``docs`` without near duplicates: one row of each group stays, of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` can't be told apart and all stay.
+    Rows are told apart by ``doc_id`` and text, so another text with the same id is judged by itself. Of rows that repeat
+    both, one stays. A row without a ``doc_id`` stays only if no row of its group has one.
     """
-    groups = near_duplicate_groups(docs, shingle, max_distance)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    _, groups = _grouped(docs, shingle, max_distance)
+    kept = groups.select(F.col("kept.row_key").alias("key")).distinct()
+    rows = docs.select(_row_key().alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_groups_at(spark: SparkSession, folder: str) -> DataFrame:
