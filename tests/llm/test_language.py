@@ -3,7 +3,7 @@ from itertools import product
 
 import numpy as np
 
-from vitalframe.llm.language import forward_backward, label_languages
+from vitalframe.llm.language import forward_backward, label_languages, label_words, learn_languages
 
 SCHEMA = "doc_id long, text string, lang string, score int"
 
@@ -42,6 +42,17 @@ def test_long_texts_have_the_same_result_in_blocks():
     assert np.allclose(likely, want / want.sum(axis=1, keepdims=True))
 
 
+def test_words_of_mixed_texts_are_labelled(spark):
+    rng = random.Random(8)
+    rows = [(i, _text(rng, "abcdef" if i % 2 else "uvwxyé"), "odd" if i % 2 else "even", 1) for i in range(80)]
+    parts = [_text(rng, "uvwxyé", 12), _text(rng, "abcdef", 15), _text(rng, "uvwxyé", 9)]
+    text = "«" + ", ".join(parts) + "»"
+    docs = spark.createDataFrame([(1, "12", None, 1), (2, None, None, 1), (3, text, None, 1)], SCHEMA)
+    found = sorted(label_words(docs, learn_languages(spark.createDataFrame(rows, SCHEMA))).collect(), key=lambda r: r["start_char"])
+    assert [(r["doc_id"], r["lang"]) for r in found] == [(3, "even"), (3, "odd"), (3, "even")]
+    assert [text[r["start_char"] : r["end_char"]].strip("«»") for r in found] == parts
+
+
 def test_held_out_and_odd_rows(spark):
     rng = random.Random(5)
     rows = [(i, _text(rng, "abcdef" if i % 2 else "defghé"), "odd" if i % 2 else "even", 1) for i in range(120)]

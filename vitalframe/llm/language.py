@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm.words import earlier_letters, mix, slices, spell_words
+from vitalframe.llm.words import ALPHABETIC, earlier_letters, mix, slices, spell_words, split_words
 from vitalframe.session import read_table
 
 #: Documents of each language that the model is fitted on, at most about; chosen by a hash of the id.
@@ -130,16 +131,18 @@ def fit(texts: pa.Array, labels: np.ndarray, kinds: int) -> tuple[np.ndarray, np
     return weights, np.exp(moves)
 
 
-def label_languages(docs: DataFrame, labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:
-    """Language of every row of ``docs`` (``doc_id``, ``text``), learnt from ``labelled`` (``doc_id``, ``text``, ``lang``).
+class LanguageModel(NamedTuple):
+    """The languages, and their feature weights and move potentials (None if nothing was learnt)."""
 
-    The field labels every word by its affixes, n-grams and spelling and by the languages around it, so that text in
-    several languages is told apart. A text's language is the one with the largest expected share of words. The model is
-    fitted in one task on about ``documents_per_language`` whole documents of each language; rows without a text or
-    language are left out.
+    langs: list[str]
+    fitted: Broadcast
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, that share. Texts that are null or have no letter get ``und`` and 0, as
-    does every text if nothing was learnt. Repeated rows are kept and other columns ignored.
+
+def learn_languages(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    The model is fitted in one task on about ``documents_per_language`` whole documents of each language; rows without a
+    text or language are left out.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -159,17 +162,65 @@ def label_languages(docs: DataFrame, labelled: DataFrame, documents_per_language
     if langs:
         sample = known.where(chosen).select("text", "lang").repartition(1).sortWithinPartitions("lang", "text")
         model = pickle.loads(sample.mapInArrow(train, "model binary").first()[0])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return LanguageModel(langs, labelled.sparkSession.sparkContext.broadcast(model))
+
+
+def word_languages(texts: pa.Array, fitted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each word in reading order, and the probability of each language for it."""
+    weights, moves = fitted
+    features = word_features(texts)
+    return features.row, forward_backward(word_scores(features, weights)[features.number], features.row, moves)[0]
+
+
+def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Stretches of words in one language in every row of ``docs`` (``doc_id``, ``text``).
+
+    Every word gets its most likely language, given its spelling and the languages around it. Returns ``doc_id``,
+    ``start_char`` and ``end_char`` (from the first word's first character to after the last word's last), ``n_words``,
+    ``lang`` and ``score``, the mean probability of that language. Texts without letters have no stretches, nor has any
+    text if nothing was learnt. Repeated rows are kept and other columns ignored.
+    """
+    langs, shared = model
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), ALPHABETIC)
+            if shared.value is None or not len(words.row):
+                continue
+            row, likely = word_languages(batch.column("text"), shared.value)
+            best = likely.argmax(axis=1)
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(best, prepend=-1) != 0))
+            count = np.diff(first, append=len(row))
+            # Bytes that go on with a character don't count.
+            chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+            before = chars[words.offsets[row[first]]]
+            start, end = chars[words.start[first]] - before, chars[words.end[first + count - 1]] - before
+            score = np.add.reduceat(likely.max(axis=1), first) / count
+            columns = [batch.column("doc_id").take(pa.array(row[first])), start, end, count, [langs[k] for k in best[first].tolist()], score]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["doc_id", "start_char", "end_char", "n_words", "lang", "score"])
+
+    schema = "doc_id long, start_char long, end_char long, n_words long, lang string, score double"
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    return lettered.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, schema)
+
+
+def label_languages(docs: DataFrame, labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:
+    """Language of every row of ``docs`` (``doc_id``, ``text``), learnt from ``labelled`` as in ``learn_languages``.
+
+    A text's language is the one with the largest expected share of words, by the same probabilities as in ``label_words``.
+
+    Returns ``doc_id``, ``lang_pred`` and ``score``, that share. Texts that are null or have no letter get ``und`` and 0, as
+    does every text if nothing was learnt. Repeated rows are kept and other columns ignored.
+    """
+    langs, shared = learn_languages(labelled, documents_per_language)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             best, share = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False) & (shared.value is not None)
             if lettered.any():
-                weights, moves = shared.value
-                features = word_features(batch.column("text"))
-                likely, _ = forward_backward(word_scores(features, weights)[features.number], features.row, moves)
-                sums = np.stack([np.bincount(features.row, likely[:, k], batch.num_rows) for k in range(len(langs))], axis=1)
+                row, likely = word_languages(batch.column("text"), shared.value)
+                sums = np.stack([np.bincount(row, likely[:, k], batch.num_rows) for k in range(len(langs))], axis=1)
                 best, share = sums.argmax(axis=1), sums.max(axis=1) / np.maximum(sums.sum(axis=1), 1e-9)
             names = [langs[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), lettered.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(np.where(lettered, np.minimum(share, 1), 0.0))], names=["doc_id", "lang_pred", "score"])
