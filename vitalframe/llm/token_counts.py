@@ -74,15 +74,21 @@ class TokenCounter:
             return self._lengths([text])[0]
         pieces = self._pieces(text)
         rest = [piece for piece in pieces if piece not in self.whole]
-        new = list({piece for piece in rest if piece not in self.merged})
-        lengths = dict(zip(new, self._lengths(new), strict=True))
-        total = len(pieces) - len(rest) + sum(lengths[p] if p in lengths else self.merged[p] for p in rest)
+        new = list(set(rest).difference(self.merged))
+        self.merged.update(zip(new, self._lengths(new), strict=True))
+        total = len(pieces) - len(rest) + sum(map(self.merged.__getitem__, rest))
         if len(self.merged) > REMEMBERED_PIECES:
             self.merged.clear()
-        self.merged.update((p, n) for p, n in lengths.items() if len(p) <= REMEMBERED_CHARS)
+        for piece in new:
+            if len(piece) > REMEMBERED_CHARS:
+                self.merged.pop(piece, None)
         return total
 
 
+#: The counters of this process by tokenizer file. They keep what they have merged from one task to the next.
+_counters: dict[str, TokenCounter] = {}
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> DataFrame:
     """Count the tokens of every text of ``docs`` (``doc_id``, ``text``) as the tokenizers library would with the file ``tokenizer``.
 
@@ -94,7 +100,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
     whole = whole_tokens(load_tokenizer(tokenizer))
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(load_tokenizer(tokenizer), whole)
+        if tokenizer not in _counters:
+            _counters[tokenizer] = TokenCounter(load_tokenizer(tokenizer), whole)
+        counter = _counters[tokenizer]
         for batch in slices(batches, "text"):
             numbers = np.fromiter((counter.count(text) if text else 0 for text in batch.column("text").to_pylist()), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(numbers)], names=["doc_id", "n_bytes", "n_tokens"])
