@@ -38,3 +38,10 @@ def test_odd_rows(spark):
     found = {r["conv_id"]: r["n_turns"] for r in describe_windows(format_conversations(conversations)).collect()}
     assert found == {None: 1, 2: 2, 3: 2}
     assert describe_windows(format_conversations(conversations.limit(0))).count() == 0
+
+
+def test_a_long_system_turn_stands_once(spark):
+    turns = [("system", "rule " * 6000)] + [("user", "short") for _ in range(200)]  # made-up turns
+    windows = format_conversations(spark.createDataFrame([(1, t, role, text, 1) for t, (role, text) in enumerate(turns)], SCHEMA)).collect()
+    assert sum(len(r["text"]) for r in windows) < 2 * sum(len(text) for _, text in turns)
+    assert all(r["tokens"] <= BUDGET_TOKENS for r in windows if r["window"]) and len(windows) < 5

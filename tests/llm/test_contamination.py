@@ -37,6 +37,11 @@ def test_same_as_brute_force_in_one_or_several_blocks(spark):
         found = find_benchmark_passages(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, ITEMS), block_bytes=block_bytes).collect()
         got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["longest_match"], r["items"]) for r in found}
         assert got == {i: _brute_force(t, items) for i, t, _ in docs}
+        texts, tests = {i: t.lower().split() for i, t, _ in docs}, {i: t.lower().split() for i, t in items}
+        for r in found:
+            assert max((m["words"] for m in r["matches"]), default=0) == r["longest_match"]
+            for m in r["matches"]:
+                assert texts[r["doc_id"]][m["start_word"] :][: m["words"]] == tests[m["item_id"]][m["item_word"] :][: m["words"]]
 
 
 def test_odd_rows(spark):
@@ -49,3 +54,12 @@ def test_odd_rows(spark):
     kept = remove_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted((r["doc_id"], r["n_words"]) for r in kept.collect()) == [(1, "x"), (2, None), (4, "y")]
     assert remove_contaminated(docs, items.limit(0)).count() == 6 and remove_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_very_repetitive_texts_take_no_longer(spark):
+    # Made-up spam: every window of the document is every window of the items.
+    docs = spark.createDataFrame([(1, "spam " * 100_000, "x"), (2, "some " + "spam " * 40, "x")], SCHEMA)
+    items = spark.createDataFrame([("a", "spam " * 1000), ("b", "spam " * 999 + "ham"), ("c", "spam " * 9)], ITEMS)
+    found = {r["doc_id"]: r for r in find_benchmark_passages(docs, items).collect()}
+    assert [(found[i]["n_hit"], found[i]["longest_match"], found[i]["items"]) for i in (1, 2)] == [(100_000, 1000, ["a", "b", "c"]), (40, 40, ["a", "b", "c"])]
+    assert [tuple(m) for m in found[1]["matches"]] == [(0, 1000, 0, "a")]

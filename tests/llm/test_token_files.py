@@ -10,11 +10,11 @@ SCHEMA = "doc_id long, text string, start string, piece int"
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
     path = tokenizer_file("byte_bpe_50k.json")
-    rows = [(9, "last", "x", 1), (3, None, "x", 1), (None, "no id", None, 1), (4, "", "x", 1), (5, "twice", "x", 1), (5, "twice", "x", 1), (1, "long text " * 20_000, "x", 1)]
+    rows = [(9, "last", "x", 1), (3, None, "x", 1), (None, "no id", None, 1), (4, "", "x", 1), (5, "twice", "x", 1), (5, "twice", "x", 1), (1, "long text " * 20_000, "x", 1), (8, "made up: a <|endoftext|> b", "x", 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
     write_token_files(docs, str(tmp_path / "out"), path, end_id=0)
     found = sorted(read_token_files(spark, str(tmp_path / "out")).collect(), key=lambda r: r["start"])
-    assert [r["doc_id"] for r in found] == [None, 1, 3, 4, 5, 5, 9]
+    assert [r["doc_id"] for r in found] == [None, 1, 3, 4, 5, 5, 8, 9]
     tokenizer, start = Tokenizer.from_file(path), 0
     texts = {r[0]: r[1] or "" for r in rows}
     for r in found:
@@ -65,7 +65,7 @@ def test_all_capacities_hold(spark):
     lengths = lengths[lengths <= 77]
     _gapless(zip(sequence.tolist(), offset.tolist(), lengths.tolist(), strict=True), 100)
     assert np.bincount(sequence).max() <= 3 and np.bincount(sequence, lengths**2).max() <= 6000
-    pieces = spark.range(9000).selectExpr("id", "1 + id % 50 length", "'old' offset")
+    pieces = spark.range(9000).selectExpr("id", "1 + id % 50 length", "'old' offset", "id % 2 packing_group")
     packed = pack_pieces(pieces, Capacity(tokens=64)).toPandas()
-    assert sorted(packed.columns) == ["id", "length", "offset", "sequence_id"] and len(packed) == 9000
+    assert sorted(packed.columns) == ["id", "length", "offset", "packing_group", "sequence_id"] and len(packed) == 9000
     _gapless(packed[["sequence_id", "offset", "length"]].itertuples(index=False), 64)

@@ -18,6 +18,8 @@ from vitalframe.operators.sequence import number_within_groups
 BUDGET_TOKENS = 2048
 #: Turns of the last window that are repeated at the start of the next one, if they take a quarter of the budget at most.
 HISTORY_TURNS = 2
+#: A system turn is repeated in every window if it takes this share of the budget at most.
+SYSTEM_SHARE = 0.25
 #: Turns of a conversation that one task cuts into windows.
 STRETCH_TURNS = 1024
 
@@ -53,7 +55,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into formatted windows of at most ``budget`` tokens.
 
     Prefix sums of the turns' tokens tell how many whole turns fit. Every window but the first starts with the
-    conversation's system turn, if the first turn is one, and with up to ``HISTORY_TURNS`` turns of history. Texts of the
+    conversation's system turn, if the first turn is one that isn't too long (``SYSTEM_SHARE``), and with up to ``HISTORY_TURNS`` turns of history. Texts of the
     assistant are targets, but only where a turn is new: repeated ones are masked. A turn that doesn't fit by itself gets a
     window of its own, which then exceeds the budget.
 
@@ -83,6 +85,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
                 sums = np.cumsum([0, *(len(encoder.encode(text)) for text, _, _ in formatted)])
                 opening = format_turn("system", group[0]["system"]) if group[0]["system"] is not None else None
                 opening_tokens = len(encoder.encode(opening[0])) if opening else 0
+                if opening_tokens > SYSTEM_SHARE * budget:
+                    opening = None
                 at, number = sum(r["history"] for r in group), 0
                 while at < len(group):
                     lead = [opening] if opening and group[at]["position"] > 1 else []

@@ -35,16 +35,17 @@ class Capacity(NamedTuple):
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS, special_as_text: bool = False) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``), end each document with ``end_id`` and cut it into pieces of ``size`` tokens.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
+    A special token's string in a text becomes that token, unless ``special_as_text`` is set.
     Only documents of more than ``size`` tokens have several pieces. Null and empty texts give a piece of the end id
     alone. Repeated rows are separate documents; other columns are ignored.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, special_as_text)
         for batch in slices(batches, "text"):
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
@@ -100,10 +101,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
     def pack(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit(group["length"].to_numpy(), capacity)
-        return group.drop(columns="packing_group").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
+        return group.assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
 
-    dealt = pieces.withColumn("packing_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(pack, schema)
+    return pieces.groupBy(F.pmod(F.monotonically_increasing_id(), F.lit(groups))).applyInPandas(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:

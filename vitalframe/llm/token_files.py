@@ -22,7 +22,7 @@ from vitalframe.session import read_table, work_dir
 NO_ID = -(1 << 63)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, special_as_text: bool = False) -> None:
     """Write the ids of every text of ``docs`` (``doc_id``, ``text``) to ``folder``, in ascending ``doc_id`` order.
 
     Each shard is a range of documents in three files: ``.ids`` holds unsigned 16-bit ids, or 32-bit ids if the
@@ -30,6 +30,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     document ids. ``shards.json`` lists the shards with the number of ids before each, from prefix sums. Shards have new
     names in every attempt and only those of finished tasks are listed, so a repeated task does no harm.
 
+    A special token's string in a text becomes that token, unless ``special_as_text`` is set.
     Every document ends with ``end_id``; null and empty texts have nothing else. Documents without an id come first,
     repeated ids stay separate documents, other columns are ignored, and an empty table gives no ids. ``folder`` is a
     path or URI that every executor can write to; ``tokenizer`` is a file that each of them can read.
@@ -39,7 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     store.create_dir(path)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (store, path) = text_encoder(tokenizer), open_store(folder)
+        encoder, (store, path) = text_encoder(tokenizer, special_as_text), open_store(folder)
         part = TaskContext.get().partitionId()
         name, sizes, keys = f"{part:06d}-{uuid4().hex}", [], []
         kind = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"

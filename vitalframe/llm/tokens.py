@@ -24,15 +24,17 @@ _BYTE_CHARS = {b: b if b in _PRINTED else 0x100 + sum(x not in _PRINTED for x in
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; strings of special tokens in a text are ordinary text.
+    """Encodes texts with a tokenizer file, as the library does.
 
-    Texts of Latin letters, ASCII and plain spaces are cut at borders that the tokenizer keeps anyway, and each
-    distinct piece is encoded once. Any other text is encoded whole. The ids are the same either way.
+    A special token's string in a text becomes that token, or ordinary text with ``special_as_text``. Texts of Latin
+    letters, ASCII and plain spaces are cut at borders that the tokenizer keeps anyway, and each distinct piece is encoded
+    once. Any other text is encoded whole, as are those with a special token. The ids are the same either way.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
@@ -54,7 +56,7 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for a null text."""
         if not text:
             return np.zeros(0, dtype="<u4")
-        if not _PLAIN.fullmatch(text):
+        if not _PLAIN.fullmatch(text) or any(s in text for s in self.special):
             return np.frombuffer(self._encode([text])[0], dtype="<u4")
         pieces = self.pieces.findall(text.lower() if self.lower else text)
         if len(self.known) > REMEMBERED_PIECES:
@@ -65,11 +67,11 @@ class TextEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<u4")
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+@lru_cache(maxsize=4)
+def text_encoder(path: str, special_as_text: bool = False) -> TextEncoder:
     """The process's encoder for a tokenizer file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return TextEncoder(path, special_as_text)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
