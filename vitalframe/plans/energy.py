@@ -22,7 +22,8 @@ from vitalframe.operators.scalars import with_scalars
 from vitalframe.operators.sequence import number_within_groups
 from vitalframe.plans.daily import daily_joined_from
 from vitalframe.plans.profiles import age_bucket
-from vitalframe.session import ensure_checkpoint_dir
+from vitalframe.session import ensure_checkpoint_dir, read_table, work_dir
+from vitalframe.sources.models import ModelVersion, model_folder, newest_version, save_version
 
 FEATURES = [
     "age", "sex_numeric", "bmi_numeric", "sleep_hours", "sleep_satisfaction", "rolling_sleep_hours_7d",
@@ -94,8 +95,8 @@ def survey_energy_table(survey: DataFrame) -> DataFrame:
     return t.dropna(subset=["sleep_hours", "sleep_satisfaction", "avg_accuracy", "int_score", "bmr", "age"])
 
 
-def daily_energy_table(joined: DataFrame) -> DataFrame:
-    """Model features and energy label from the daily app table; rows without a label are dropped."""
+def daily_energy_features(joined: DataFrame) -> DataFrame:
+    """Model features and energy label of every row of the daily app table; the label is null where an input is missing."""
     bmi_value = F.try_divide(F.col("weight"), F.pow(F.col("height") / 100.0, 2))
     bmi = (F.when((bmi_value > 0) & (bmi_value <= 18.5), 0.0).when((bmi_value > 18.5) & (bmi_value <= 25), 1.0)
            .when((bmi_value > 25) & (bmi_value <= 30), 2.0).when((bmi_value > 30) & (bmi_value <= 100), 3.0).otherwise(1.0))
@@ -105,7 +106,12 @@ def daily_energy_table(joined: DataFrame) -> DataFrame:
         "user_id", "date", "age", F.when(_is_female(F.col("sex")), 0.0).otherwise(1.0).alias("sex_numeric"),
         bmi.alias("bmi_numeric"), "sleep_hours", "sleep_satisfaction", "rolling_sleep_hours_7d", "bedtime_variability_7d",
         "avg_accuracy", "int_score", "rolling_int_7d", "bmr", attempts.alias("attempts_count"), label.alias(LABEL),
-    ).filter(F.col(LABEL).isNotNull())
+    )
+
+
+def daily_energy_table(joined: DataFrame) -> DataFrame:
+    """Model features and energy label from the daily app table; rows without a label are dropped."""
+    return daily_energy_features(joined).filter(F.col(LABEL).isNotNull())
 
 
 def energy_holdout_split(table: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
@@ -209,7 +215,7 @@ def forest() -> RandomForestRegressor:
 
 def boosted() -> GBTRegressor:
     return GBTRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, maxIter=150, maxDepth=6, stepSize=0.1,
-                        subsamplingRate=0.8)
+                        subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=3)
 
 
 def _mae() -> RegressionEvaluator:
@@ -268,8 +274,8 @@ def energy_hyperparameter_search(train: DataFrame, draws: int = SEARCH_DRAWS, fo
 def energy_model_training(table: DataFrame, split: DataFrame, model_dir: str, folds: int = CV_FOLDS) -> DataFrame:
     """Fit forest and boosted models, pick the lower cross-validated MAE, evaluate on the holdout, slice and gate.
 
-    The winner is saved to ``model_dir`` with its training medians. One row for each model; the winner's has its holdout
-    errors, the slices (sex, age bucket) whose error deviates from the overall one, and the gate.
+    The winner is saved as the newest version in ``model_dir``, with its training medians. One row for each model; the
+    winner's has its holdout errors, the slices (sex, age bucket) whose error deviates from the overall one, and the gate.
     """
     data = training_frame(table, split)
     train, test = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "test")
@@ -282,12 +288,21 @@ def energy_model_training(table: DataFrame, split: DataFrame, model_dir: str, fo
     pred = fitted.transform(test)
     mae = _mae().evaluate(pred)
     r2 = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="r2").evaluate(pred)
-    fitted.write().overwrite().save(model_dir)
-    flagged = sorted(f"{r.slice_type}={r.slice}" for r in prediction_slices(pred).filter("flagged").collect())
+    passed = mae <= MAE_LIMIT and r2 >= R2_FLOOR
+    slices = prediction_slices(pred)
+    medians = fitted.stages[0].surrogateDF.first().asDict()
+    save_version(train.sparkSession, model_dir, winner, {"score": fitted}, {c: medians[c] for c in FEATURES}, {"mae": mae, "r2": r2}, passed, {"slices": slices})
+    flagged = sorted(f"{r.slice_type}={r.slice}" for r in slices.filter("flagged").collect())
     rows = [(name, float(s), name == winner, float(mae) if name == winner else None,
              float(r2) if name == winner else None, flagged if name == winner else None) for name, (s, _) in scores.items()]
     out = train.sparkSession.createDataFrame(rows, "model string, cv_mae double, selected boolean, test_mae double, test_r2 double, flagged_slices array<string>")
-    return out.withColumn("passed", F.when(F.col("selected"), (F.col("test_mae") <= MAE_LIMIT) & (F.col("test_r2") >= R2_FLOOR)))
+    return out.withColumn("passed", F.when(F.col("selected"), F.lit(passed)))
+
+
+def daily_energy_scores(joined: DataFrame, model: ModelVersion) -> DataFrame:
+    """Energy score (0 to 100) of every row of the daily app table, by a saved model; missing features take its medians."""
+    scored = model.parts["score"].transform(model.filled(daily_energy_features(joined).drop(LABEL)))
+    return scored.select("user_id", "date", clip(F.col("prediction"), 0.0, 100.0).alias(LABEL))
 
 
 def energy_tree_importance(table: DataFrame, split: DataFrame) -> DataFrame:
@@ -305,8 +320,6 @@ def energy_tree_importance(table: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def _survey(spark, root: str) -> DataFrame:
-    from vitalframe.session import read_table
-
     return survey_energy_table(read_table(spark, root, "sleep_survey"))
 
 
@@ -315,8 +328,6 @@ def survey_energy_table_at(spark, root: str) -> DataFrame:
 
 
 def daily_energy_table_at(spark, root: str) -> DataFrame:
-    from vitalframe.session import read_table
-
     return daily_energy_table(daily_joined_from(read_table(spark, root, "app_documents")))
 
 
@@ -350,10 +361,22 @@ def energy_hyperparameter_search_at(spark, root: str) -> DataFrame:
 
 
 def energy_model_training_at(spark, root: str) -> DataFrame:
-    from vitalframe.session import work_dir
-
     t = _survey(spark, root)
-    return energy_model_training(t, energy_holdout_split(t), f"{work_dir(spark, 'energy_model')}/model")
+    return energy_model_training(t, energy_holdout_split(t), model_folder(spark, root, "energy"))
+
+
+def daily_energy_scores_at(spark, root: str) -> DataFrame:
+    """Score with the newest energy model; the first run trains one."""
+    folder = model_folder(spark, root, "energy")
+    model = newest_version(spark, folder)
+    if model is None:
+        energy_model_training_at(spark, root)
+        model = newest_version(spark, folder)
+    if model is None:
+        raise ValueError("no energy model has passed its gate")
+    out = work_dir(spark, "energy-scores")
+    daily_energy_scores(daily_joined_from(read_table(spark, root, "app_documents")), model).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def energy_tree_importance_at(spark, root: str) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from vitalframe.functions import json as J
 from vitalframe.functions.numbers import pct, round_even
 from vitalframe.functions.times import parse_first_timestamp
+from vitalframe.operators.medians import exact_medians
 from vitalframe.operators.sequence import number_within_groups
 from vitalframe.operators.sessions import HORIZONS, history_features
 from vitalframe.plans import lifting
 from vitalframe.plans.profiles import user_profiles
-from vitalframe.session import ensure_checkpoint_dir
+from vitalframe.session import ensure_checkpoint_dir, work_dir
 from vitalframe.sources.documents import latest_versions, user_of
 from vitalframe.operators.scalars import with_scalars
 
@@ -151,22 +152,26 @@ def feature_names(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in NOT_FEATURES]
 
 
-def forecast_training_matrix(features: DataFrame) -> DataFrame:
-    """Rows with all targets, features as doubles with nulls filled by exact training medians, tagged by part."""
+def complete_targets(features: DataFrame) -> DataFrame:
+    """Rows for which every horizon has a target."""
+    return features.dropna(subset=TARGETS)
+
+
+def forecast_training_matrix(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows with all targets, features as doubles with nulls filled by exact training medians, tagged by part.
+
+    The columns in ``keep`` are added unchanged. The features are saved first, as the cutoff and the medians read them too.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     names = feature_names(features)
-    rows = with_scalars(features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)),
-                        time_cutoff(features))
-    rows = rows.select(
+    rows = with_scalars(complete_targets(features), time_cutoff(features)).select(
         "user_id", "ref_date",
         F.when(F.col("ref_date") < F.col("cutoff"), "train").otherwise("test").alias("part"),
-        *[F.col(c).cast("double").alias(c) for c in names], *[F.col(t).cast("double").alias(t) for t in TARGETS],
-    )
-    medians = rows.filter(F.col("part") == "train").agg(*[F.median(c).alias(f"_med_{c}") for c in names])
-    filled = with_scalars(rows, medians)
-    return filled.select(
-        "user_id", "ref_date", "part",
-        *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in names], *TARGETS,
+        *[F.col(c).cast("double").alias(c) for c in names], *[F.col(t).cast("double").alias(t) for t in TARGETS], *keep,
     )
+    medians = exact_medians(rows.filter(F.col("part") == "train"), names)
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit(m)) for c, m in medians.items() if m is not None})
 
 
 def regression_metrics(df: DataFrame, pred: Column, actual: Column, group: Sequence[Column]) -> DataFrame:
@@ -203,8 +208,7 @@ def _by_horizon(df: DataFrame, predictions: dict[str, Column]) -> DataFrame:
 
 
 def naive_test_rows(features: DataFrame) -> DataFrame:
-    matrix = forecast_training_matrix(features).filter(F.col("part") == "test")
-    return matrix.join(features.select("user_id", "ref_date", "ref_score", "sex_raw", "age_raw"), ["user_id", "ref_date"])
+    return forecast_training_matrix(features, ["ref_score", "sex_raw", "age_raw"]).filter(F.col("part") == "test")
 
 
 def naive_forecast_metrics(features: DataFrame) -> DataFrame:
@@ -221,13 +225,15 @@ def _age_slice(age: Column) -> Column:
             .when(whole < 40, "30-39").otherwise("40+"))
 
 
-def forecast_slice_rmse(features: DataFrame) -> DataFrame:
-    """Day-7 last-score error per sex and age slice against the overall error, with its severity level."""
-    t = naive_test_rows(features).withColumn("_e2", F.pow(F.col("ref_score") - F.col(f"target_d{GATE_HORIZON}"), 2))
+def slice_rmse(rows: DataFrame, prediction: Column) -> DataFrame:
+    """Day-7 error of ``prediction`` per sex and age slice against the overall error, with its severity level."""
+    t = rows.withColumn("_e2", F.pow(prediction - F.col(f"target_d{GATE_HORIZON}"), 2))
     overall = t.agg(round_even(F.sqrt(F.avg("_e2")), 4).alias("overall_rmse"))
-    sliced = t.select(F.lit("sex").alias("slice_type"), F.coalesce(F.col("sex_raw"), F.lit("unknown")).alias("slice"), "_e2") \
-        .unionByName(t.select(F.lit("age_bucket").alias("slice_type"), _age_slice(F.col("age_raw")).alias("slice"), "_e2"))
-    per = with_scalars(sliced.groupBy("slice_type", "slice").agg(
+    slices = F.inline(F.array(
+        F.struct(F.lit("sex").alias("slice_type"), F.coalesce(F.col("sex_raw"), F.lit("unknown")).alias("slice")),
+        F.struct(F.lit("age_bucket").alias("slice_type"), _age_slice(F.col("age_raw")).alias("slice")),
+    ))
+    per = with_scalars(t.select("_e2", slices).groupBy("slice_type", "slice").agg(
         F.count(F.lit(1)).alias("n"), round_even(F.sqrt(F.avg("_e2")), 4).alias("rmse")
     ), overall)
     ratio = F.when(F.col("overall_rmse") != 0, F.col("rmse") / F.col("overall_rmse"))
@@ -237,6 +243,11 @@ def forecast_slice_rmse(features: DataFrame) -> DataFrame:
     return per.select("slice_type", "slice", "n", "rmse", "overall_rmse", ratio.alias("ratio"), level.otherwise("ok").alias("level"))
 
 
+def forecast_slice_rmse(features: DataFrame) -> DataFrame:
+    """Day-7 errors of the last score by sex and age."""
+    return slice_rmse(naive_test_rows(features), F.col("ref_score"))
+
+
 CANDIDATES = ["last_score", "mean_of_five"]
 
 
@@ -382,13 +393,37 @@ def target_histograms(features: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFr
 
 
 def strength_naive_forecast_metrics(features: DataFrame, limit: float = STRENGTH_RMSE_LIMIT) -> DataFrame:
-    """Last-score stand-in errors per horizon on the strength test rows, gated on the day-7 RMSE."""
-    test = with_scalars(features.filter(F.greatest(*[F.col(t).isNull() for t in TARGETS]) == F.lit(False)),
-                        time_cutoff(features)).filter(F.col("ref_date") >= F.col("cutoff"))
-    long = _by_horizon(test, {"last_score": F.col("ref_score")})
-    m = regression_metrics(long, F.col("prediction"), F.col("actual"), [F.col("horizon")])
+    """Last-score stand-in errors per horizon on the strength test rows, gated on the day-7 RMSE.
+
+    The cutoff is taken from the rows with all targets, as the log ends too early for the latest ones. Rows without a last
+    score have no prediction. Every horizon has a row; without test rows its metrics are null and the gate fails.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    complete = complete_targets(features).checkpoint()
+    test = with_scalars(complete, _one_row(time_cutoff(complete), "cutoff")).filter("ref_date >= cutoff and ref_score is not null")
+    m = regression_metrics(_by_horizon(test, {"last_score": F.col("ref_score")}), F.col("prediction"), F.col("actual"), [F.col("horizon")])
+    m = m.sparkSession.createDataFrame([(h,) for h in HORIZONS], "horizon int").join(m, "horizon", "left")
     gate = m.filter(F.col("horizon") == GATE_HORIZON).agg(F.coalesce(F.max(F.col("rmse") <= limit), F.lit(False)).alias("passed"))
-    return with_scalars(m, gate).select(F.col("horizon").cast("int").alias("horizon"), "n", "rmse", "mae", "r2", "passed")
+    return with_scalars(m, gate).select("horizon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rmse", "mae", "r2", "passed")
+
+
+def _one_row(rows: DataFrame, column: str) -> DataFrame:
+    """The value of a table with one row at most; null if it has none."""
+    return rows.agg(F.max(column).alias(column))
+
+
+class FeatureGateFailed(RuntimeError):
+    """A feature table has too few rows or too few targets; it has been written."""
+
+
+def write_feature_table(features: DataFrame, path: str) -> DataFrame:
+    """Write a forecast table to ``path`` and read it back. Fails when it has too few rows or day-1 targets to train on."""
+    features.write.parquet(path)
+    written = features.sparkSession.read.parquet(path)
+    rows, targets = written.agg(F.count(F.lit(1)), F.count("target_d1")).first()
+    if rows < MIN_FEATURE_ROWS or 100.0 * targets < MIN_D1_COVERAGE_PCT * rows:
+        raise FeatureGateFailed(f"{rows} rows, {targets} with a day-1 target")
+    return written
 
 
 # Queries over a folder of tables: each takes a session and the folder holding the tables.
@@ -409,11 +444,11 @@ def _strength(spark, root: str) -> DataFrame:
 
 
 def flexibility_features_at(spark, root: str) -> DataFrame:
-    return _flex(spark, root)
+    return write_feature_table(_flex(spark, root), work_dir(spark, "flexibility-features"))
 
 
 def strength_features_at(spark, root: str) -> DataFrame:
-    return _strength(spark, root)
+    return write_feature_table(_strength(spark, root), work_dir(spark, "strength-features"))
 
 
 def feature_coverage_at(spark, root: str) -> DataFrame:
