@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalframe.operators.sessions import history_features
+from vitalframe.operators.sessions import history_features, with_earlier_sessions
 from vitalframe.plans import forecast as FC
 
 
@@ -23,25 +23,41 @@ def test_history_matches_loop(spark):
     # Made-up sessions: irregular gaps, two sessions on one day, a null score.
     rnd = random.Random(7)
     rows, t = [], dt.datetime(2026, 1, 1, 8)
-    for u in ["a", "b"]:
-        for i in range(30):
-            t = t + dt.timedelta(hours=rnd.choice([5, 20, 30, 50, 100, 200]))
+    # The first user trains often, the third so rarely that whole months are empty.
+    gaps = {"a": [5, 20, 30, 50], "b": [5, 100, 200], "c": [24, 300, 900, 2500]}
+    for u in gaps:
+        for i in range(30 if u != "a" else 200):
+            t = t + dt.timedelta(hours=rnd.choice(gaps[u]))
             rows.append((u, t, None if i == 9 else float(rnd.randint(0, 100))))
     df = spark.createDataFrame(rows, "user_id string, ts timestamp_ntz, score double")
     got = {(r.user_id, r.ts): r for r in history_features(df, "user_id", "ts", "score", [("score", "score")]).collect()}
-    for u in ["a", "b"]:
+    for u in gaps:
         mine = sorted((r for r in rows if r[0] == u), key=lambda r: r[1])
         times, scores = [r[1] for r in mine], [r[2] for r in mine]
         for i in range(5, len(mine)):
             g = got[(u, times[i])]
-            assert g.score_lag_1 == scores[i - 1]
+            assert [g[f"score_lag_{k}"] for k in range(1, 6)] == scores[i - 5 : i][::-1]
             assert g.days_ago_lag_5 == math.floor((times[i] - times[i - 5]).total_seconds() / 86400)
             assert g.workout_count_7d == sum(1 for x in times[:i] if (times[i] - x).days <= 7)
+            assert g.workout_count_14d == sum(1 for x in times[:i] if (times[i] - x).days <= 14)
             for h in (1, 3, 7, 14):
                 assert getattr(g, f"target_d{h}") == _brute_target(times, scores, i, h), (u, i, h)
         assert len([k for k in got if k[0] == u]) == len(mine) - 5
 
 
+def test_a_heavy_user_is_spread_over_windows(spark):
+    # Made-up sessions: one user holds nearly all, one every hour for a year, with ties.
+    sessions = spark.range(9000).selectExpr("if(id % 50 = 0, id % 5, 9) user_id", "timestamp_seconds((id div 2) * 7200)::timestamp_ntz ts", "double(id % 17) score", "id tie")
+    found = history_features(sessions, "user_id", "ts", "score", [("score", "score")], tie="tie")
+    window = "OVER (PARTITION BY user_id ORDER BY ts, tie)"
+    want = sessions.selectExpr("tie", f"row_number() {window} pos", f"lag(score, 1) {window} l1", f"lag(score, 5) {window} l5").filter("pos > 5")
+    both = found.join(want, "tie")
+    assert both.count() == want.count() == found.count()
+    assert both.filter("_pos <> pos or not score_lag_1 <=> l1 or not score_lag_5 <=> l5").count() == 0
+    sizes = [r["count"] for r in with_earlier_sessions(sessions.selectExpr("*", "unix_seconds(ts::timestamp) _ts_s", "tie _tie"), "user_id", 5).groupBy("user_id", "_window").count().collect()]
+    assert max(sizes) < 1200
+
+
 def test_ridge_matches_numpy(spark):
     # Made-up training matrix with a constant and an empty feature.
     rnd = np.random.default_rng(3)

@@ -1,7 +1,7 @@
 """Forecast rows from a per-user history of scored sessions: lags, recency, counts, trend and future targets.
 
-A session table has a handful of rows per user and day, so per-user windows over it hold at most the
-user's sessions, not their raw records. The future targets need, for each session, the sessions a few
+A user's history is cut into pieces of a month, and the sessions before a piece that its rows look back to are
+copied into it, so no task holds a long history whole. The future targets need, for each session, the sessions a few
 days ahead; instead of pairing every two sessions of a user, each session probes the calendar-day
 buckets its horizons can reach and joins on ``(user, day)``, so only sessions inside the band meet.
 """
@@ -20,6 +20,37 @@ HORIZONS = (1, 3, 7, 14)
 TARGET_TOLERANCE_DAYS = 2
 N_LAGS = 5
 MIN_SESSIONS = 7
+# Earlier sessions are counted up to so many whole days back.
+COUNTED_DAYS = (7, 14)
+# Days of a user's history that one window holds, besides what is copied from before. Longer than any count looks back.
+PIECE_DAYS = 30
+
+
+def with_earlier_sessions(s: DataFrame, key: str, n_lags: int) -> DataFrame:
+    """Sessions in pieces of ``PIECE_DAYS``, each piece preceded by the sessions that its rows look back to.
+
+    ``s`` has ``_ts_s`` and ``_tie``, which order a user's sessions. Adds ``_pos`` (place in the history, from 1), ``_n`` (the
+    user's sessions), ``_window`` (the piece for which a row stands here) and ``_own`` (false for copies). A row is copied to
+    a later piece if fewer than ``n_lags`` sessions lie between them or if a count of days reaches it.
+    """
+    seconds = PIECE_DAYS * SECONDS_PER_DAY
+    s = s.withColumn("_piece", F.floor(F.col("_ts_s") / seconds))
+    history = Window.partitionBy(key).orderBy("_piece")  # a row for each month of a user
+    # The next pieces that have sessions, with the sessions between.
+    later = [F.struct(F.lead("_piece", k).over(history).alias("piece"),
+                      F.coalesce(F.sum("_size").over(history.rowsBetween(1, k - 1)) if k > 1 else F.lit(0), F.lit(0)).alias("between")) for k in range(1, n_lags + 1)]
+    pieces = s.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_size")).select(
+        F.col(key).alias("_piece_key"), F.col("_piece").alias("_piece_no"), F.array(*later).alias("_later"),
+        F.sum("_size").over(history).alias("_until"), F.sum("_size").over(Window.partitionBy(key)).alias("_n"),
+    )
+    last_first = Window.partitionBy(key, "_piece").orderBy(F.desc("_ts_s"), F.desc("_tie"))
+    joined = s.withColumn("_behind", F.row_number().over(last_first) - 1).join(
+        pieces, F.col(key).eqNullSafe(F.col("_piece_key")) & (F.col("_piece") == F.col("_piece_no"))
+    )
+    reach = (max(COUNTED_DAYS) + 1) * SECONDS_PER_DAY
+    needed = F.filter("_later", lambda p: (F.col("_behind") + p["between"] < n_lags) | (F.col("_ts_s") > p["piece"] * seconds - reach))
+    windows = F.concat(F.array(F.col("_piece")), F.array_compact(F.transform(needed, lambda p: p["piece"])))
+    return joined.select(*s.columns, (F.col("_until") - F.col("_behind")).alias("_pos"), "_n", F.explode(windows).alias("_window")).withColumn("_own", F.col("_window") == F.col("_piece"))
 
 
 def history_features(
@@ -46,26 +77,23 @@ def history_features(
         epoch_seconds(F.col(ts)).alias("_ts_s"),
         (F.col(tie) if tie else F.lit(0)).alias("_tie"),
     )
-    w = Window.partitionBy(key).orderBy("_ts_s", "_tie")
-    s = s.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(key))
-    )
+    s = with_earlier_sessions(s, key, n_lags)
+    w = Window.partitionBy(key, "_window").orderBy("_pos")
     cols = [F.col("*")]
     for k in range(1, n_lags + 1):
         for src, prefix in lag_columns:
             cols.append(F.lag(src, k).over(w).alias(f"{prefix}_lag_{k}"))
         prev_ts = F.lag("_ts_s", k).over(w)
         cols.append(F.floor((F.col("_ts_s") - prev_ts) / SECONDS_PER_DAY).cast("bigint").alias(f"days_ago_lag_{k}"))
-    lagged = s.select(*cols)
     # Earlier sessions at most N whole days back: those within (t - (N+1) days, t], minus the current one and
     # any later session at the very same time.
     same_time_after = F.count(F.lit(1)).over(
-        Window.partitionBy(key, "_ts_s").orderBy("_tie", "_pos").rowsBetween(0, Window.unboundedFollowing)
+        Window.partitionBy(key, "_window", "_ts_s").orderBy("_pos").rowsBetween(0, Window.unboundedFollowing)
     )
-    counts = {}
-    for n in (7, 14):
-        span = Window.partitionBy(key).orderBy("_ts_s").rangeBetween(-((n + 1) * SECONDS_PER_DAY - 1), 0)
-        counts[n] = (F.count(F.lit(1)).over(span) - same_time_after).alias(f"workout_count_{n}d")
+    for n in COUNTED_DAYS:
+        span = Window.partitionBy(key, "_window").orderBy("_ts_s").rangeBetween(-((n + 1) * SECONDS_PER_DAY - 1), 0)
+        cols.append((F.count(F.lit(1)).over(span) - same_time_after).alias(f"workout_count_{n}d"))
+    lagged = s.select(*cols)
     prefix = _score_prefix(lag_columns, score)
     score_lags = [F.col(f"{prefix}_lag_{k}") for k in range(1, n_lags + 1)]
     non_null = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in score_lags), F.lit(0))
@@ -74,11 +102,11 @@ def history_features(
     l1, l2, l3, l4, l5 = score_lags[:5]
     trend = F.when(l3.isNotNull(), (2 * l1 + l2 - l4 - 2 * l5) / 10.0)
     featured = lagged.select(
-        "*", counts[7], counts[14], mean5.alias("mean_score_5"), trend.alias("score_trend_5"),
+        "*", mean5.alias("mean_score_5"), trend.alias("score_trend_5"),
         F.col("days_ago_lag_1").alias("days_since_last"),
     )
-    kept = featured.filter((F.col("_n") >= min_sessions) & (F.col("_pos") > n_lags))
-    return kept.join(future_targets(s, key, score, horizons), [key, "_pos"], "left")
+    kept = featured.filter(F.col("_own") & (F.col("_n") >= min_sessions) & (F.col("_pos") > n_lags))
+    return kept.join(future_targets(s.filter("_own"), key, score, horizons), [key, "_pos"], "left")
 
 
 def _score_prefix(lag_columns: Sequence[tuple[str, str]], score: str) -> str:
