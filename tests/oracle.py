@@ -18,6 +18,18 @@ def duck_rows(sql: str, table_dir: str, tables: list[str]) -> tuple[list[str], l
     return cols, rel.fetchall()
 
 
+def assert_same_over(spark_df, sql: str, table_dir: str, tables: list[str], views: dict, digits: int = 6):
+    """Like ``assert_same``, with Arrow tables of earlier results as further views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(table_dir, t + '.parquet')}')")
+    for name, table in views.items():
+        con.register(name, table)
+    rel = con.execute(sql)
+    _compare(spark_df, [d[0] for d in rel.description], rel.fetchall(), digits)
+
+
 def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
@@ -34,7 +46,10 @@ def normalise(rows, digits: int = 6):
 
 
 def assert_same(spark_df, sql: str, table_dir: str, tables: list[str], digits: int = 6):
-    cols, expected = duck_rows(sql, table_dir, tables)
+    _compare(spark_df, *duck_rows(sql, table_dir, tables), digits)
+
+
+def _compare(spark_df, cols, expected, digits):
     got = [tuple(r) for r in spark_df.select(*cols).collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     a, b = _sorted(got, digits), _sorted(expected, digits)

@@ -24,7 +24,7 @@ class GateFailed(RuntimeError):
     """Too many rows were rejected, or none were left; the clean and rejected rows have been written."""
 
 
-def _counted(output: str, rows: DataFrame, user: str | None) -> DataFrame:
+def count_output(output: str, rows: DataFrame, user: str | None) -> DataFrame:
     users = F.count_distinct(user) if user else F.lit(None).cast("bigint")
     return rows.agg(F.lit(output).alias("output"), F.count(F.lit(1)).alias("row_count"), users.alias("users"))
 
@@ -54,10 +54,10 @@ def _write_cleaned(
     if not counts["passed"]:
         raise GateFailed(f"{job}: {counts['rejected_rows']} of {counts['raw_rows']} rows rejected ({counts['reject_pct']} %), {counts['clean_rows']} clean")
     newest = latest_snapshot(spark, f"{folder}/clean", rows.schema)
-    return newest, [_counted("clean", newest, user), _counted("quarantine", bad, user)]
+    return newest, [count_output("clean", newest, user), count_output("quarantine", bad, user)]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def collect_outputs(parts: list[DataFrame]) -> DataFrame:
     rows = [tuple(r) for part in parts for r in part.collect()]  # one row for each output
     return parts[0].sparkSession.createDataFrame(rows, OUTPUT_SCHEMA)
 
@@ -82,7 +82,7 @@ def sensor_stamina_run(lines: DataFrame, folder: str) -> DataFrame:
     stamina = latest_snapshot(spark, f"{folder}/stamina", windows.schema)
     report = f"{folder}/activity_report/run={run_id}"
     sensor.activity_stamina_stats(stamina).write.parquet(report)
-    return _union([*counts, _counted("stamina", stamina, "user"), _counted("activity_report", spark.read.parquet(report), None)])
+    return collect_outputs([*counts, count_output("stamina", stamina, "user"), count_output("activity_report", spark.read.parquet(report), None)])
 
 
 def lifting_session_run(raw: DataFrame, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def lifting_session_run(raw: DataFrame, folder: str) -> DataFrame:
     )
     sessions = f"{folder}/sessions/run={run_id}"
     lifting.strength_sessions(clean).write.parquet(sessions)
-    return _union([*counts, _counted("sessions", spark.read.parquet(sessions), "user_id")])
+    return collect_outputs([*counts, count_output("sessions", spark.read.parquet(sessions), "user_id")])
 
 
 def sensor_stamina_run_at(spark, root: str) -> DataFrame:

@@ -187,6 +187,28 @@ def exercise_volume(clean: DataFrame) -> DataFrame:
     )
 
 
+def personal_records(clean: DataFrame) -> DataFrame:
+    """Workouts in which a user (null user is 0) beat their best estimated one-rep max in an exercise.
+
+    Sets without weight or reps don't count. Each record comes with the one that it broke; the first workout is always one.
+    A history is compared month by month with the best of all earlier months, so no task holds a long one whole.
+    """
+    one_rm = round_even(F.col("weight") * (F.lit(1.0) + F.col("reps") / F.lit(30.0)), 2)
+    keys = ["user_id", "exercise_name"]
+    best = clean.filter("weight > 0 and reps > 0").groupBy(F.coalesce(F.col("user_id"), F.lit(0)).cast("bigint").alias("user_id"), "exercise_name", "date").agg(F.max(one_rm).alias("one_rm"))
+    best = best.withColumns({"_month": F.date_trunc("MONTH", "date").cast("timestamp_ntz"), "_exercise": F.coalesce("exercise_name", F.lit(""))})
+    # The greatest value and, of equal ones, the first date: that workout set the record.
+    record = F.min(F.struct((-F.col("one_rm")).alias("minus"), "date"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    months = best.groupBy("user_id", "_exercise", "_month").agg(record.alias("_best"))
+    months = months.select("user_id", "_exercise", "_month", F.min("_best").over(earlier.partitionBy("user_id", "_exercise").orderBy("_month")).alias("_before"))
+    within = record.over(earlier.partitionBy("user_id", "_exercise", "_month").orderBy("date"))
+    compared = best.withColumn("_within", within).join(months, ["user_id", "_exercise", "_month"]).withColumn("_previous", F.least("_before", "_within"))
+    return compared.filter(F.col("_previous").isNull() | (F.col("one_rm") > -F.col("_previous.minus"))).select(
+        *keys, "date", "one_rm", (-F.col("_previous.minus")).alias("previous_best"), F.col("_previous.date").alias("previous_date")
+    )
+
+
 def top_exercises(volume: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` exercises with the largest volume (name breaks ties), ranked from 1.
 
@@ -271,6 +293,10 @@ def strength_sessions_at(spark, root: str) -> DataFrame:
     return strength_sessions(_clean(spark, root))
 
 
+def personal_records_at(spark, root: str) -> DataFrame:
+    return personal_records(_clean(spark, root))
+
+
 def exercise_volume_at(spark, root: str) -> DataFrame:
     return exercise_volume(_clean(spark, root))
 

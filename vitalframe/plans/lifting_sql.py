@@ -108,3 +108,42 @@ FROM ({LIFTING_CLEAN_SQL}) GROUP BY exercise_name
 WEEKDAY_COUNTS_SQL = f"""
 SELECT dayname(date) AS day_of_week, count(*) AS sets FROM ({LIFTING_CLEAN_SQL}) GROUP BY 1
 """
+
+PERSONAL_RECORDS_SQL = f"""
+WITH workouts AS (
+  SELECT coalesce(user_id, 0) AS user_id, exercise_name, date, max(round_even(weight * (1 + reps / 30.0), 2)) AS one_rm
+  FROM ({LIFTING_CLEAN_SQL}) WHERE weight > 0 AND reps > 0 GROUP BY ALL
+), compared AS (
+  SELECT *, max(one_rm) OVER (PARTITION BY user_id, exercise_name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+  FROM workouts
+), records AS (
+  SELECT * FROM compared WHERE best IS NULL OR one_rm > best
+)
+SELECT user_id, exercise_name, date, one_rm, lag(one_rm) OVER w AS previous_best, lag(date) OVER w AS previous_date
+FROM records WINDOW w AS (PARTITION BY user_id, exercise_name ORDER BY date)
+"""
+
+# The reports below read views named after the queries that they build on.
+
+TOP_EXERCISES_SQL = """
+SELECT row_number() OVER (ORDER BY total_volume DESC, exercise_name) AS rank, *
+FROM exercise_volume QUALIFY rank <= 10
+"""
+
+VOLUME_CONCENTRATION_SQL = """
+WITH ranked AS (SELECT total_volume, row_number() OVER (ORDER BY total_volume DESC) AS place FROM exercise_volume)
+SELECT count(*) AS unique_exercises, sum(total_volume) AS total_volume,
+       CASE WHEN sum(total_volume) > 0 THEN round_even(100 * sum(total_volume) FILTER (WHERE place <= 5) / sum(total_volume), 2) ELSE 0 END AS top5_volume_pct
+FROM ranked
+"""
+
+WEIGHT_TREND_SQL = """
+WITH sides AS (
+  SELECT avg(weight) FILTER (WHERE date >= last - INTERVAL 30 DAY) AS r, avg(weight) FILTER (WHERE date < last - INTERVAL 30 DAY) AS o
+  FROM lifting_clean, (SELECT max(date) AS last FROM lifting_clean)
+)
+SELECT round_even(r, 2) AS recent_avg, round_even(o, 2) AS older_avg,
+       CASE WHEN r + o = 0 THEN 0 ELSE round_even(100 * abs(r - o) / ((r + o) / 2), 2) END AS change_pct,
+       CASE WHEN round_even(r, 2) > round_even(o, 2) THEN 'up' ELSE 'down' END AS direction
+FROM sides WHERE r IS NOT NULL AND o IS NOT NULL
+"""

@@ -95,3 +95,32 @@ SELECT "user", window_id, activity, x, y, z,
          OVER (PARTITION BY "user" ORDER BY window_id ROWS UNBOUNDED PRECEDING)), 4) AS stamina
 FROM windows
 """
+
+# The reports below read views named after the queries that they build on.
+
+SENSOR_OUTLIERS_SQL = """
+WITH m AS (SELECT sqrt(x * x + y * y + z * z) AS m FROM sensor_clean),
+s AS (SELECT avg(m) AS mean, stddev_samp(m) AS std, count(*) AS n FROM m)
+SELECT round_even(mean, 4) AS mean_magnitude, round_even(std, 4) AS std_magnitude, round_even(mean + 5 * std, 4) AS threshold,
+       (SELECT count(*) FROM m WHERE m.m > s.mean + 5 * s.std) AS outlier_count, n AS total_rows
+FROM s
+"""
+
+ACTIVITY_STAMINA_STATS_SQL = """
+SELECT activity, round_even(avg(stamina), 4) AS mean_stamina, round_even(stddev_samp(stamina), 4) AS std_stamina,
+       round_even(min(stamina), 4) AS min_stamina, round_even(max(stamina), 4) AS max_stamina, count(*) AS windows
+FROM sensor_stamina GROUP BY activity
+"""
+
+ACTIVITY_GAP_SQL = """
+WITH s AS (SELECT arg_max(activity, (mean_stamina, -ascii(activity))) AS highest_activity, arg_min(activity, (mean_stamina, ascii(activity))) AS lowest_activity,
+                  max(mean_stamina) AS a, min(mean_stamina) AS b FROM activity_stamina_stats)
+SELECT highest_activity, lowest_activity, CASE WHEN a + b = 0 THEN 0 ELSE round_even(100 * abs(a - b) / ((a + b) / 2), 2) END AS gap_pct FROM s
+"""
+
+USER_STAMINA_OUTLIERS_SQL = """
+WITH u AS (SELECT "user", round_even(avg(stamina), 4) AS mean_stamina, round_even(stddev_samp(stamina), 4) AS std_stamina, count(*) AS windows
+           FROM sensor_stamina GROUP BY "user"),
+s AS (SELECT avg(mean_stamina) AS m, stddev_samp(mean_stamina) AS s FROM u)
+SELECT u.*, coalesce(mean_stamina < m - 2 * s OR mean_stamina > m + 2 * s, false) AS outlier FROM u, s
+"""
