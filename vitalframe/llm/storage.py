@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.session import work_dir
@@ -20,6 +23,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_now(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``saved`` whose tables are removed at the end of the block, when nothing reads them any more."""
+    paths = []
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        paths.append(work_dir(spark, name))
+        df.write.parquet(paths[-1])
+        return spark.read.schema(df.schema).parquet(paths[-1])
+
+    try:
+        yield save
+    finally:
+        for path in paths:
+            store, folder = open_store(path)
+            if store.get_file_info(folder).type == fs.FileType.Directory:
+                store.delete_dir(folder)
+
+
 def set_apart(docs: DataFrame) -> DataFrame:
     """``docs`` as ``text`` and ``row``, which holds all other columns, so that new columns can't clash with theirs."""
     return docs.select("text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
