@@ -49,7 +49,9 @@ def test_medians_are_exact_however_few_values_are_sorted(spark):
         assert list(exact_medians(rows, list("abcde"), kept).values()) == list(exact)
 
 
-def test_saved_forecaster_repeats_its_forecasts(spark, small_dir, tmp_path):
+def test_saved_forecaster_repeats_its_forecasts(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecast_models, "FOREST_TREES", 20)
+    monkeypatch.setattr(forecast_models, "BOOSTING_ROUNDS", 5)
     features = forecast.write_feature_table(forecast.flexibility_features(read_table(spark, small_dir, "app_documents")), str(tmp_path / "features"))
     folder = str(tmp_path / "models")
     assert newest_version(spark, folder) is None
