@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.functions.numbers import round_even
 from vitalframe.plans.forecast import HORIZONS, TARGETS, forecast_training_matrix
-from vitalframe.plans.forecast_models import _names, _vectors
+from vitalframe.plans.forecast_models import feature_vectors
 from vitalframe.session import ensure_checkpoint_dir
 
 TRIALS = 20
@@ -79,8 +79,7 @@ def forecast_random_search(matrix: DataFrame, trials: int = TRIALS, folds: int =
     over horizons; then averaged over folds), its rank (1 = lowest RMSE) and whether it is the best."""
     spark = matrix.sparkSession
     ensure_checkpoint_dir(spark)
-    names = _names(matrix)
-    train = with_folds(_vectors(matrix.filter(F.col("part") == "train"), names), folds, seed)
+    train = with_folds(feature_vectors(matrix.filter(F.col("part") == "train")), folds, seed)
     train = train.select("_fold", "features", *TARGETS).checkpoint()
     settings = sample_settings(trials, seed, space)
 
