@@ -1,8 +1,8 @@
 """Metric-event exports as JSON lines partitioned by day and metric, in batch for one day and as a stream.
 
 The batch export checks every selected event before writing any file and replaces only that day's
-partitions. The stream export looks up the versions of a batch among those already written for the same days,
-so every version lands exactly once, however late it arrives and however often the query stops and restarts.
+partitions. The stream export remembers every version in its state, so each lands exactly once, however late it
+arrives and however often the query stops and restarts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ MAX_RECORDS_PER_FILE = 5000
 MAX_EVENTS_PER_DAY = 500_000
 # Written with microseconds, as versions are told apart by their update time.
 TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 VERSION_SCHEMA = "uid string, eventId string, update_time timestamp, doc string, day string, metric string"
 
 
@@ -74,17 +76,10 @@ def export_day(docs: DataFrame, target_day: str, out_dir: str, require_validatio
     return written.select(v("value", "$.uid").alias("uid"), v("value", "$.eventId").alias("eventId"), "metric", F.col("value").alias("doc"))
 
 
-def _add_new_versions(versions: DataFrame, folder: str, partitions: list[str], batch_id: int) -> None:
-    """Write the ``versions`` that no earlier batch has written to ``folder``, under their ``partitions`` and ``batch=``.
-
-    Only days of this batch are read. A batch that is repeated after a failure replaces what it had written.
-    """
-    days = [r["day"] for r in versions.select("day").distinct().collect()]
-    earlier = read_export(versions.sparkSession, folder).filter(F.col("batch") != batch_id)
-    earlier = earlier.filter(F.col("day").isin(days) | F.col("day").isNull())
-    new = versions.join(earlier.select("uid", "eventId", "update_time"), ["uid", "eventId", "update_time"], "left_anti")
+def _write_batch(versions: DataFrame, folder: str, partitions: list[str], batch_id: int) -> None:
+    """Write ``versions`` under their ``partitions`` and ``batch=``. A batch that is repeated after a failure replaces what it had written."""
     (
-        new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy(*partitions, "batch")
+        versions.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy(*partitions, "batch")
         .options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **TIMESTAMPS).json(folder)
     )
 
@@ -95,9 +90,10 @@ def stream_export(spark: SparkSession, source_dir: str, out_dir: str, side_dir:
 
     Each distinct ``(doc_path, update_time)`` is written once under ``day=/metric=`` of ``out_dir`` (JSON
     lines), also when it arrives long after later ones; versions without a metric or day text go to ``side_dir``.
-    Returns the started query.
+    The versions seen so far are kept in RocksDB beside the checkpoint, so a batch reads no earlier output and memory doesn't
+    grow with them. Returns the started query.
     """
-    for folder in (out_dir, side_dir):  # so that the first batch finds a folder to read
+    for folder in (out_dir, side_dir):  # so that there is a folder to read even without versions
         spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").json(folder)
     v = J.parse(F.col("doc"))
     versions = spark.readStream.schema(schema).parquet(source_dir).filter(F.col("collection") == "metric_events").select(
@@ -107,13 +103,19 @@ def stream_export(spark: SparkSession, source_dir: str, out_dir: str, side_dir:
     good = F.coalesce((F.col("metric") != "") & (F.col("day") != ""), F.lit(False))
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["uid", "eventId", "update_time"]).persist()
-        _add_new_versions(batch.filter(good), out_dir, ["day", "metric"], batch_id)
-        _add_new_versions(batch.filter(~good), side_dir, [], batch_id)
+        batch.persist()
+        _write_batch(batch.filter(good), out_dir, ["day", "metric"], batch_id)
+        _write_batch(batch.filter(~good), side_dir, [], batch_id)
         batch.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return versions.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    new = versions.dropDuplicates(["uid", "eventId", "update_time"])
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings with which it starts
+    try:
+        return new.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
