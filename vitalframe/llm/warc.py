@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm.storage import open_store
+from vitalframe.llm.storage import open_store, saved
 from vitalframe.session import read_table, work_dir
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,7 +51,9 @@ def write_archives(pages: DataFrame, folder: str, min_payload_bytes: int = 0) ->
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digested = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     large = digested.where(F.octet_length("payload") >= min_payload_bytes)
-    originals = large.groupBy("digest").agg(F.max("page_id").alias("original"))
+    originals = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
+    # Saved, so that Spark knows its size: while it is small, the payloads needn't be moved to join it.
+    originals = saved(originals.where("copies > 1").drop("copies"), "repeated-payloads")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
