@@ -20,8 +20,6 @@ SELECT user_id, ref_date, d[floor(0.8 * len(d))::INT + 1] AS cutoff, CASE WHEN r
 FORECAST_TRAINING_MATRIX_SQL = f"""
 WITH kept AS (
   SELECT f.*, s.part FROM flexibility_features f JOIN forecast_time_split s USING (user_id, ref_date) WHERE {_COMPLETE}
-), medians AS (
-  SELECT median(COLUMNS(* EXCLUDE ({_NOT_FEATURES}, part))::DOUBLE) FROM kept WHERE part = 'train'
 ), long AS (
   SELECT user_id, ref_date, part, feature, value FROM (SELECT user_id, ref_date, part, COLUMNS(* EXCLUDE ({_NOT_FEATURES}, part))::DOUBLE FROM kept)
   UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, ref_date, part))))
