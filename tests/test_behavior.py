@@ -53,3 +53,16 @@ def test_fueling_looks_back_over_days(spark):
     assert got[11].meal_gap_hours == pytest.approx(1.5) and got[11].meal_gap_category == "optimal"
     assert got[11].pre_window_carbs_g == 20.0
     assert got[12].last_meal_time is None and got[12].meal_gap_category == "unknown"
+
+
+def test_correlations_of_constant_values(spark):
+    """Made-up workouts: u's carbs never change, v's sleep doesn't, and w has one workout."""
+    rows = [("u", 1, 20.0, 50.0, 7.0), ("u", 2, 20.0, 60.0, 8.0), ("v", 1, 10.0, 50.0, 6.5), ("v", 2, 20.0, 40.0, 6.5), ("w", 1, 10.0, 50.0, 7.0), ("x", 1, 10.0, None, None)]
+    fueling = spark.createDataFrame(
+        [(u, dt.datetime(2026, 1, day, 9), carbs, stamina) for u, day, carbs, stamina, _ in rows],
+        "user_id string, workout_datetime timestamp_ntz, pre_window_carbs_g double, stamina_score double",
+    )
+    sleep = spark.createDataFrame([(u, dt.date(2026, 1, day), hours) for u, day, _, _, hours in rows], "user_id string, date date, sleep_hours double")
+    got = {r["user_id"]: tuple(r)[1:] for r in B.behavior_correlations(fueling, sleep).collect()}
+    assert got["u"] == (2, None, 2, pytest.approx(1)) and got["v"] == (2, pytest.approx(-1), 2, None)
+    assert got["w"] == (1, None, 1, None) and got["x"] == (0, None, 0, None)

@@ -161,12 +161,16 @@ def daily_behavior(nutrition: DataFrame, workouts_by_day: DataFrame, sleep: Data
 
 
 def _pearson(x: str, y: str, ok: Column) -> tuple[Column, Column]:
-    """(pairs, correlation) over complete pairs where ``ok``; null with under two pairs or a constant side."""
+    """(pairs, correlation) over complete pairs where ``ok``; null with under two pairs or a constant side.
+
+    Built from the covariance, as ``corr`` divides by zero where a side is constant, even if its result isn't used.
+    """
     xs, ys = F.when(ok, F.col(x)), F.when(ok, F.col(y))
     both = xs.isNotNull() & ys.isNotNull()
     xb, yb = F.when(both, xs), F.when(both, ys)
     n = F.count(F.when(both, 1))
-    r = F.when((n >= 2) & (F.var_pop(xb) > 0) & (F.var_pop(yb) > 0), F.corr(xb, yb))
+    varied = (F.min(xb) != F.max(xb)) & (F.min(yb) != F.max(yb))
+    r = F.when(varied, F.try_divide(F.covar_pop(xb, yb), F.stddev_pop(xb) * F.stddev_pop(yb)))
     return n, r
 
 
