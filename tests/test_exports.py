@@ -36,3 +36,13 @@ def test_day_export_returns_what_it_wrote(spark, tmp_path):
         assert sorted(r["eventId"] for r in rows) == names
         assert all(json.loads(r["doc"]) == {"uid": "u1", "eventId": r["eventId"], "day": day, "metric": r["metric"], "score": None} for r in rows)
     assert spark.read.text(str(tmp_path / "out")).select(F.count("*")).first()[0] == 3
+
+
+def test_a_stream_batch_writes_few_files(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), tmp_path / "out"
+    rows = [_event(f"e{i}", 20, micros=i, day=f"2026-01-{i % 10 + 10}") for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(feed)
+    stream_export(spark, feed, str(out), str(tmp_path / "side"), str(tmp_path / "checkpoint"), SCHEMA).awaitTermination()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read_export(spark, str(out)).count() == 400
+    assert len(list(out.glob("day=*/**/*.json"))) < 10 + tasks
