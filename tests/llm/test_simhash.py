@@ -70,3 +70,13 @@ def test_rows_with_the_same_id_are_judged_by_their_texts(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(docs).count() == 0 and keep_one_of_each_group(docs).count() == 0
+
+
+def test_tables_are_merged_and_not_sent_through_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, f"made up text number {i % 20}", None) for i in range(60)], SCHEMA)
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    prints = spark.createDataFrame([(i,) for i in range(40)], "fingerprint long")
+    for found in (near_duplicate_groups(docs), keep_one_of_each_group(docs), connected_components(links), link_fingerprints(prints)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

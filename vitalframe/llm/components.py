@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node at its smallest neighbour, follows that pointer once more, and replaces the
     ends of all links by what they point at. Nodes that aren't smaller than all their neighbours vanish, so the
-    graph shrinks quickly and the number of rounds grows with the logarithm of its size. Only tables are kept,
-    never a list of nodes in one process.
+    graph shrinks quickly and the number of rounds grows with the logarithm of its size. Only tables are kept and
+    merged, never a list of nodes in one process.
 
     Returns ``node``, ``label``. Links with a null end are ignored; repeated links and loops do no harm; no links
     give no rows.
@@ -27,15 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))
         low = saved(low, "pointers")
         ahead = low.select(F.col("node").alias("to"), F.col("to").alias("label"))
-        step = saved(low.join(ahead, "to").select("node", "label"), "pointers")
+        step = saved(low.join(ahead.hint("merge"), "to").select("node", "label"), "pointers")
         if labels is None:
             labels = step
         else:
             later = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            labels = labels.join(later, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+            labels = labels.join(later.hint("merge"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
         a = step.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
         b = step.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
-        moved = edges.join(a, "a").join(b, "b").where("to_a != to_b")
+        moved = edges.join(a.hint("merge"), "a").join(b.hint("merge"), "b").where("to_a != to_b")
         edges = saved(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "links")
         if edges.isEmpty():
             return labels

@@ -96,7 +96,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
     ``fingerprints`` holds each value once. Values that share a block key meet in one group. A group of more than
     ``GROUP_ROWS`` values is cut into parts and every two parts meet, so that no task holds a whole large group and
-    no pair is lost.
+    no pair is lost. Here and below, tables that grow with the corpus are merged, never sent whole through the driver.
     """
     keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(_block_masks(max_distance))]
     keyed = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
@@ -104,7 +104,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     met = (
-        keyed.join(shared, "key")
+        keyed.join(shared.hint("merge"), "key")
         .withColumn("parts", parts)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
@@ -133,12 +133,12 @@ def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFram
     distinct = saved(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
     labels = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
     named = saved(
-        distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        distinct.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
         .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")),
         "labelled-fingerprints",
     )
     smallest = named.groupBy("label").agg(F.min("first").alias("kept"))
-    groups = named.join(smallest, "label").select("fingerprint", F.col("kept.doc_id").alias("component_id"), "kept")
+    groups = named.join(smallest.hint("merge"), "label").select("fingerprint", F.col("kept.doc_id").alias("component_id"), "kept")
     return prints, saved(groups, "fingerprint-groups")
 
 
@@ -151,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_dis
     ignored. An empty table gives no rows.
     """
     prints, groups = _grouped(docs, shingle, max_distance)
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -163,7 +163,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_di
     _, groups = _grouped(docs, shingle, max_distance)
     kept = groups.select(F.col("kept.row_key").alias("key")).distinct()
     rows = docs.select(_row_key().alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_groups_at(spark: SparkSession, folder: str) -> DataFrame:
