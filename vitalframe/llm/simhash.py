@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +43,10 @@ def simhash(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     """SimHash of a text column as a long."""
 
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array((simhash(t.as_py(), shingle) for t in texts), pa.int64())
 
-    return F.pandas_udf(hashed, "long")(text)
+    return F.arrow_udf(hashed, "long")(text)
 
 
 def _block_masks(max_distance: int) -> list[int]:
