@@ -58,6 +58,21 @@ def test_a_heavy_user_is_spread_over_windows(spark):
     assert max(sizes) < 1200
 
 
+def test_many_sessions_in_one_day(spark):
+    # Made-up sessions: one user has 3000 within a day, three at a time, and a few on later days.
+    days = [0] * 3000 + [1, 2, 4, 8, 13, 16]
+    rows = [("u", dt.datetime(2026, 1, 1 + d) + dt.timedelta(seconds=i // 3 * 60), float(i), i) for i, d in enumerate(days)]
+    sessions = spark.createDataFrame(rows, "user_id string, ts timestamp_ntz, score double, tie long")
+    windows = with_earlier_sessions(sessions.selectExpr("*", "unix_seconds(ts::timestamp) _ts_s", "tie _tie"), "user_id", 5)
+    assert max(r["count"] for r in windows.groupBy("user_id", "_window").count().collect()) < 1200
+    got = {r.tie: r for r in history_features(sessions, "user_id", "ts", "score", [("score", "score")], tie="tie").collect()}
+    assert len(got) == len(rows) - 5
+    times, scores = [r[1] for r in rows], [r[2] for r in rows]
+    for i in [5, 6, 7, 1500, 2998, 2999, *range(3000, 3006)]:
+        assert got[i].workout_count_7d == sum((times[i] - t).days <= 7 for t in times[:i])
+        assert [got[i][f"target_d{h}"] for h in (1, 3, 7, 14)] == [_brute_target(times, scores, i, h) for h in (1, 3, 7, 14)]
+
+
 def test_ridge_matches_numpy(spark):
     # Made-up training matrix with a constant and an empty feature.
     rnd = np.random.default_rng(3)
