@@ -73,6 +73,16 @@ def test_many_sessions_in_one_day(spark):
         assert [got[i][f"target_d{h}"] for h in (1, 3, 7, 14)] == [_brute_target(times, scores, i, h) for h in (1, 3, 7, 14)]
 
 
+def test_strength_errors_of_a_user_with_many_sessions(spark):
+    # Made-up sessions, one a minute for 20 days: the score is the number of the day, so a target is as far off as its horizon.
+    sessions = spark.range(20 * 1440).selectExpr("0L user_id", "timestamp_seconds(id * 60)::timestamp_ntz date", "double(id div 1440) strength_score",
+                                                 "1d max_1rm", "1d avg_1rm", "1d total_1rm_volume")
+    found = FC.strength_naive_forecast_metrics(FC.strength_features(sessions)).orderBy("horizon").collect()
+    # Only the last days lack sessions at the longer horizons and take the nearest.
+    assert [(r.horizon, r.mae) for r in found[:3]] == [(1, 1.0), (3, 3.0), (7, 7.0)]
+    assert found[3].n == found[0].n > 1000 and 12 <= found[3].mae < 14 and found[0].passed
+
+
 def test_ridge_matches_numpy(spark):
     # Made-up training matrix with a constant and an empty feature.
     rnd = np.random.default_rng(3)
