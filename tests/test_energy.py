@@ -25,3 +25,11 @@ def test_label_is_null_with_missing_input(spark):
 
     got = [r.e for r in df.select(EN.energy_label(F.col("s"), F.col("a"), F.col("n").cast("double")).alias("e")).collect()]
     assert got == [round(55 * 0.5 + 35 * 0.8 + 10 * 2 / 5, 2), None]
+
+
+def test_training_rows_are_in_few_partitions(spark):
+    for rows, partitions in [(1_000, 1), (200_000, 3), (600_000, 3), (1_200_000, 5)]:
+        table = spark.range(0, rows, 1, 16).withColumnRenamed("id", "user_id")
+        frame = EN.training_frame(table, table.selectExpr("user_id", "'train' AS part"))
+        assert frame.rdd.getNumPartitions() == partitions and frame.count() == rows
+        frame.unpersist()

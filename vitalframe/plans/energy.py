@@ -47,7 +47,8 @@ SLICE_DEVIATION_PCT = 20.0
 RESIDUAL_BINS = 40
 #: Spark ML fits that run at a time; each is a long series of small jobs.
 CONCURRENT_FITS = 8
-ROWS_PER_PARTITION = 100_000
+#: A training table is cut into partitions of ``ROWS_PER_PARTITION`` until it has ``FEW_PARTITIONS``, from then on into large ones.
+ROWS_PER_PARTITION, FEW_PARTITIONS, ROWS_PER_LARGE_PARTITION = 100_000, 3, 250_000
 CV_FOLDS = 5
 SEARCH_DRAWS = 30
 
@@ -192,10 +193,12 @@ def energy_residual_histogram(table: DataFrame, bins: int = RESIDUAL_BINS) -> Da
 def training_frame(table: DataFrame, split: DataFrame) -> DataFrame:
     """``table`` with each row's ``part``, checkpointed in as few partitions as its size needs.
 
-    Every fit reads the rows hundreds of times, and on a small table each needless task costs more than the work."""
+    Every fit reads the rows hundreds of times, and several run at once, so each needless task costs more than the work."""
     ensure_checkpoint_dir(table.sparkSession)
     rows = table.join(split, "user_id").checkpoint()
-    return rows.coalesce(1 + rows.count() // ROWS_PER_PARTITION).persist()
+    count = rows.count()
+    partitions = max(min(1 + count // ROWS_PER_PARTITION, FEW_PARTITIONS), 1 + count // ROWS_PER_LARGE_PARTITION)
+    return rows.coalesce(partitions).persist()
 
 
 def _pipeline(model) -> Pipeline:
@@ -209,8 +212,9 @@ def _pipeline(model) -> Pipeline:
 
 
 def forest() -> RandomForestRegressor:
+    """It keeps each row's node in every tree; otherwise each level would pass all rows down from the roots again."""
     return RandomForestRegressor(labelCol=LABEL, featuresCol="features", seed=SEED, numTrees=100, maxDepth=8,
-                                 minInstancesPerNode=2)
+                                 minInstancesPerNode=2, cacheNodeIds=True)
 
 
 def boosted() -> GBTRegressor:
