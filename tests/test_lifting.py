@@ -60,3 +60,13 @@ def test_odd_rows(spark):
     sessions = {r.user_id: r for r in L.strength_sessions(L.clean_sets(L.tagged_sets(raw))).collect()}
     assert sessions[0].max_1rm == pytest.approx(12.5 * 1.4)
     assert sessions[1].strength_score == pytest.approx(0.7 * 100 * (1 + 8 / 30) + 0.2 * 100 + 0.1)
+
+
+def test_repeats_are_combined_only_after_sets_are_brought_together(spark, raw, monkeypatch, capsys):
+    monkeypatch.setattr(L, "SETS_PER_PART", max(1, raw.count() // 20))
+    once = L.drop_repeat_sets(L.coerce_sets(raw))
+    once.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert once.rdd.getNumPartitions() >= 20
+    assert once.agg({"copies": "sum"}).first()[0] == raw.count()

@@ -30,6 +30,8 @@ MEASURE_ORDER = ["weight", "reps", "seconds", "distance"]
 MAX_REJECT_PCT = 15.0
 # Rows equal in these coerced fields (nulls equal) are one set repeated.
 REPEAT_KEY = ["user_id", "date_text", "workout_name", "exercise_name", "set_order", "weight", "reps"]
+# Sets that one task sorts to find repeats, at most about.
+SETS_PER_PART = 200_000
 
 CLEAN_COLUMNS = [
     "user_id", "date", "workout_name", "exercise_name", "set_order", "weight", "reps", "distance", "seconds",
@@ -64,11 +66,15 @@ def coerce_sets(raw: DataFrame) -> DataFrame:
 def drop_repeat_sets(typed: DataFrame) -> DataFrame:
     """Keep each repeated set once, at its lowest ``(source_file, row_no)``; ``copies`` counts folded rows.
 
-    Aggregates on the whole repeat key, which combines partially before the shuffle.
+    The sets are brought together by the repeat key first, in more parts if there are many. Otherwise each task would sort all
+    that it reads, to combine the few that repeat within it, and a small file can hold millions of sets.
     """
+    parts = -(-typed.count() // SETS_PER_PART)
+    few = parts <= int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = typed.repartition(*REPEAT_KEY) if few else typed.repartition(parts, *REPEAT_KEY)
     rest = ["date", "distance", "seconds"]
     first = F.min(F.struct("source_file", "row_no", *rest)).alias("_first")
-    return typed.groupBy(*REPEAT_KEY).agg(first, F.count(F.lit(1)).alias("copies")).select(
+    return together.groupBy(*REPEAT_KEY).agg(first, F.count(F.lit(1)).alias("copies")).select(
         *REPEAT_KEY, *[F.col(f"_first.{c}").alias(c) for c in ["source_file", "row_no", *rest]], "copies"
     )
 
